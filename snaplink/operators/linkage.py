@@ -69,10 +69,11 @@ def match_index(pairs: DataFrame) -> DataFrame:
     return dense_index(pairs, ["id"], ["match_value", "match_id"], idx_col="idx", size_col="n_matches")
 
 
-def pick_matches(visits: DataFrame, indexed: DataFrame, seed: int, step_col: str | None = "step") -> DataFrame:
+def pick_matches(visits: DataFrame, indexed: DataFrame, seed, step_col: str | None = "step") -> DataFrame:
     """Add ``n_matches`` and ``match_id`` = pick('match', id, step) among the visit's matches.
 
-    ``indexed`` is the output of :func:`match_index`.  Visits without matches
+    ``indexed`` is the output of :func:`match_index`; ``seed`` is a number or
+    a column (one seed per visit row).  Visits without matches
     get ``n_matches = 0`` and a NULL ``match_id``.
     """
     counts = indexed.select("id", "n_matches").distinct()
@@ -114,7 +115,7 @@ def link_visits(
     current_vertices: DataFrame,
     baseline_vertices: DataFrame,
     threshold: float,
-    seed: int,
+    seed,
     step_col: str = "step",
 ) -> DataFrame:
     """Link each visit ``(…, step, id)`` to one similar baseline vertex and label it.

@@ -57,16 +57,31 @@ def vertex_state(hops: DataFrame) -> DataFrame:
     )
 
 
-def sample_vertices(vertex_df: DataFrame, n: int, seed: int, tag: str = ORIGIN) -> DataFrame:
-    """Exactly ``n`` draws with replacement: ``(walker, id)`` for walker 1..n, by id order."""
-    spark = vertex_df.sparkSession
+def sample_origins(vertex_df: DataFrame, runs: DataFrame, tag: str = ORIGIN) -> DataFrame:
+    """For each run ``(run, walkers, seed, …)``: ``walkers`` draws with replacement among the
+    vertices ordered by id, as ``(run, walker, id)`` plus the run's columns."""
     ordered = dense_index(vertex_df.select("id").withColumn("_all", F.lit(0)), ["_all"], ["id"])
     total = ordered.count()
-    walkers = spark.range(1, n + 1).select(F.col("id").alias("walker"))
+    walkers = runs.withColumn(
+        "walker", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("walkers").cast("bigint")))
+    ).where(F.col("walker") >= 1)
     if total == 0:
-        return walkers.select("walker", F.lit(None).cast("bigint").alias("id")).limit(0)
-    walkers = walkers.withColumn("idx", draw(seed, tag, F.col("walker"), F.lit(0)) % F.lit(total))
-    return walkers.join(ordered.select("idx", "id"), "idx").select("walker", "id")
+        return walkers.withColumn("id", F.lit(None).cast("bigint")).limit(0)
+    walkers = walkers.withColumn("_idx", draw(F.col("seed"), tag, F.col("walker"), F.lit(0)) % F.lit(total))
+    return walkers.join(ordered.select(F.col("idx").alias("_idx"), "id"), "_idx").drop("_idx")
+
+
+def one_run(spark, n: int, seed: int, max_steps: int = 0, threshold: float = 0.0) -> DataFrame:
+    """A runs table with a single run 0."""
+    return spark.createDataFrame(
+        [(0, int(n), int(seed), int(max_steps), float(threshold))],
+        "run bigint, walkers bigint, seed bigint, max_steps bigint, threshold double",
+    )
+
+
+def sample_vertices(vertex_df: DataFrame, n: int, seed: int, tag: str = ORIGIN) -> DataFrame:
+    """Exactly ``n`` draws with replacement: ``(walker, id)`` for walker 1..n, by id order."""
+    return sample_origins(vertex_df, one_run(vertex_df.sparkSession, n, seed), tag).select("walker", "id")
 
 
 def sample_neighbor(
@@ -91,11 +106,18 @@ def sample_neighbor(
     return with_deg.join(targets, [vertex_col, "_idx"], "left").drop("_idx")
 
 
+def sample_starts_runs(vertex_df: DataFrame, hops: DataFrame, runs: DataFrame) -> DataFrame:
+    """Starts of every run: ``(run, walker, origin, id, …run columns)``; the start is a uniform
+    out-edge target of a uniform origin, or the origin itself at a dead end."""
+    origins = sample_origins(vertex_df, runs).withColumnRenamed("id", "origin")
+    picked = sample_neighbor(origins, hops, F.col("seed"), START, "walker", 0, vertex_col="origin", out_col="_start")
+    return picked.withColumn("id", F.coalesce("_start", "origin")).drop("_start", "degree")
+
+
 def sample_starts(vertex_df: DataFrame, hops: DataFrame, n: int, seed: int) -> DataFrame:
     """``(walker, origin, id)``: a uniform origin, then a uniform out-edge of it, else the origin."""
-    origins = sample_vertices(vertex_df, n, seed).withColumnRenamed("id", "origin")
-    picked = sample_neighbor(origins, hops, seed, START, "walker", 0, vertex_col="origin", out_col="_start")
-    return picked.select("walker", "origin", F.coalesce("_start", "origin").alias("id"))
+    runs = one_run(vertex_df.sparkSession, n, seed)
+    return sample_starts_runs(vertex_df, hops, runs).select("walker", "origin", "id")
 
 
 def advance_frontier(frontier: DataFrame, hops: DataFrame, seed: int) -> DataFrame:

@@ -42,8 +42,8 @@ StopFn = Callable[[DataFrame], DataFrame]
 
 @dataclass
 class WalkSpec:
-    max_steps: int
-    seed: int
+    """How to evaluate walks: hops chained per block and the path window kept per walker."""
+
     block: int = 4
     window: int = 32
 
@@ -84,10 +84,13 @@ def _read_text(spark: SparkSession, path: str) -> str:
 
 
 def initial_frontier(starts: DataFrame, hops: DataFrame) -> DataFrame:
-    """Frontier rows for ``starts`` ``(walker, id)`` standing at step 0."""
+    """Frontier rows for ``starts`` ``(run, walker, id, seed, max_steps)`` standing at step 0."""
     state = vertex_state(hops)
-    return starts.select("walker", "id").join(state, "id").select(
+    return starts.join(state, "id").select(
+        F.col("run").cast("bigint").alias("run"),
         F.col("walker").cast("bigint").alias("walker"),
+        F.col("seed").cast("bigint").alias("seed"),
+        F.col("max_steps").cast("bigint").alias("max_steps"),
         F.lit(0).cast("bigint").alias("step"),
         F.col("id").alias("v"),
         F.col("degree").alias("deg"),
@@ -99,20 +102,21 @@ def initial_frontier(starts: DataFrame, hops: DataFrame) -> DataFrame:
     )
 
 
-def _hop(frontier: DataFrame, hops: DataFrame, spec: WalkSpec, walkers: int) -> DataFrame:
-    can_move = (F.col("step") < F.lit(spec.max_steps)) & (F.col("deg") > 0)
+_CARRY = ["run", "walker", "seed", "max_steps"]
+
+
+def _hop(frontier: DataFrame, hops: DataFrame, walkers: int) -> DataFrame:
+    can_move = (F.col("step") < F.col("max_steps")) & (F.col("deg") > 0)
     f = frontier.withColumn(
-        "_nidx", F.when(can_move, draw(spec.seed, HOP, F.col("v"), F.col("step")) % F.col("deg")).otherwise(F.lit(-1))
+        "_nidx", F.when(can_move, draw(F.col("seed"), HOP, F.col("v"), F.col("step")) % F.col("deg")).otherwise(F.lit(-1))
     )
     if walkers <= BROADCAST_WALKERS:
         f = F.broadcast(f)
-    h = hops.select(
-        F.col("src").alias("_src"), F.col("idx").alias("_hidx"), "dst", "dst_degree", "dst_single"
-    )
+    h = hops.select(F.col("src").alias("_src"), F.col("idx").alias("_hidx"), "dst", "dst_degree", "dst_single")
     j = f.join(h, (F.col("v") == F.col("_src")) & (F.col("_nidx") == F.col("_hidx")))
     moved = F.col("_nidx") >= 0
     return j.select(
-        "walker",
+        *_CARRY,
         (F.col("step") + moved.cast("bigint")).alias("step"),
         F.col("dst").alias("v"),
         F.col("dst_degree").alias("deg"),
@@ -126,13 +130,13 @@ def _hop(frontier: DataFrame, hops: DataFrame, spec: WalkSpec, walkers: int) ->
     )
 
 
-def _with_cycle(frontier: DataFrame, spec: WalkSpec) -> DataFrame:
+def _with_cycle(frontier: DataFrame) -> DataFrame:
     """Flag walkers locked on a cycle of single-successor vertices and keep the cycle."""
     first = F.array_position(F.col("path"), F.col("v"))
     length = F.size(F.col("path")) - first
     locked = (
         F.col("single")
-        & (F.col("step") < F.lit(spec.max_steps))
+        & (F.col("step") < F.col("max_steps"))
         & (length > 0)
         & F.forall(F.slice(F.col("singles"), first.cast("int"), length.cast("int")), lambda s: s)
     )
@@ -141,19 +145,21 @@ def _with_cycle(frontier: DataFrame, spec: WalkSpec) -> DataFrame:
     )
 
 
-def _block_rows(frontier: DataFrame, spec: WalkSpec) -> DataFrame:
-    """Visits ``(walker, step, id)`` of finished blocks, locked walkers' rest included."""
+def _block_rows(frontier: DataFrame) -> DataFrame:
+    """Visits ``(run, walker, step, id)`` of finished blocks, locked walkers' rest included."""
     walked = frontier.select(
-        "walker", "base", "emitted", F.posexplode(F.col("path")).alias("_pos", "id")
-    ).select("walker", (F.col("base") + F.col("_pos")).alias("step"), "id", "emitted")
-    walked = walked.where(F.col("step") > F.col("emitted")).select("walker", "step", "id")
+        "run", "walker", "base", "emitted", F.posexplode(F.col("path")).alias("_pos", "id")
+    ).select("run", "walker", (F.col("base") + F.col("_pos")).alias("step"), "id", "emitted")
+    walked = walked.where(F.col("step") > F.col("emitted")).select("run", "walker", "step", "id")
     locked = frontier.where(F.col("_locked"))
     rest = locked.select(
+        "run",
         "walker",
         "step",
         "_cycle",
-        F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(spec.max_steps).cast("bigint") - F.col("step"))).alias("_k"),
+        F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("max_steps") - F.col("step"))).alias("_k"),
     ).select(
+        "run",
         "walker",
         (F.col("step") + F.col("_k")).alias("step"),
         F.element_at(F.col("_cycle"), (F.col("_k") % F.size(F.col("_cycle")) + 1).cast("int")).alias("id"),
@@ -161,15 +167,15 @@ def _block_rows(frontier: DataFrame, spec: WalkSpec) -> DataFrame:
     return walked.unionByName(rest)
 
 
-def _live(end: DataFrame, spec: WalkSpec) -> DataFrame:
-    return end.where((F.col("step") < F.lit(spec.max_steps)) & (F.col("deg") > 0) & ~F.col("_locked"))
+def _live(end: DataFrame) -> DataFrame:
+    return end.where((F.col("step") < F.col("max_steps")) & (F.col("deg") > 0) & ~F.col("_locked"))
 
 
 def _next_frontier(live: DataFrame, spec: WalkSpec) -> DataFrame:
     n = F.size(F.col("path"))
     keep = F.least(n, F.lit(spec.window))
     return live.select(
-        "walker",
+        *_CARRY,
         "step",
         "v",
         "deg",
@@ -200,25 +206,28 @@ def run_walks(
     spark: SparkSession,
     hops: DataFrame,
     starts: DataFrame,
-    spec: WalkSpec,
     run_dir: str,
+    spec: WalkSpec | None = None,
     stop: StopFn | None = None,
     stop_every: int = 4,
     max_blocks: int | None = None,
 ) -> DataFrame | None:
-    """Walk every start to a dead end or to ``spec.max_steps``: ``(walker, step, id)``.
+    """Walk every start to a dead end or to its ``max_steps``: ``(run, walker, step, id)``.
 
-    ``starts`` holds ``(walker, id)`` at step 0.  Each block of ``spec.block``
-    hops is written under ``run_dir`` and progress is recorded after it, so a
-    call with the same folder resumes after the last finished block.
-    ``max_blocks`` limits the blocks run in one call; the result is then None
-    until a later call finishes the walk.
+    ``starts`` holds ``(run, walker, id, seed, max_steps)``: several runs (for
+    instance one per seed) walk together and are told apart by ``run``.  Each
+    block of ``spec.block`` hops is written under ``run_dir`` and progress is
+    recorded after it, so a call with the same folder resumes after the last
+    finished block.  ``max_blocks`` limits the blocks run in one call; the
+    result is then None until a later call finishes the walk.
 
-    ``stop``, when given, receives visit rows ``(walker, step, id)`` every
+    ``stop``, when given, receives visit rows ``(run, walker, step, id)`` every
     ``stop_every`` blocks and returns them with a boolean ``stop`` column;
     walkers with a stopping visit are not walked further.  This only saves
     work: the caller still cuts each walk after its first stop.
     """
+    spec = spec or WalkSpec()
+    keys = ["run", "walker"]
     progress_path = f"{run_dir}/progress.json"
     state = {"blocks": 0, "done": False, "checked": 0}
     if _exists(spark, progress_path):
@@ -232,32 +241,40 @@ def run_walks(
         if b == 0:
             frontier = initial_frontier(starts, hops)
         else:
-            frontier = _next_frontier(_live(spark.read.parquet(f"{run_dir}/end/{b - 1:06d}"), spec), spec)
-            stopped_paths = [f"{run_dir}/stopped/{c:06d}" for c in range(state["checked"]) if _exists(spark, f"{run_dir}/stopped/{c:06d}")]
-            if stopped_paths:
-                frontier = frontier.join(spark.read.parquet(*stopped_paths), "walker", "left_anti")
+            frontier = _next_frontier(_live(spark.read.parquet(f"{run_dir}/end/{b - 1:06d}")), spec)
+            stopped = [f"{run_dir}/stopped/{c:06d}" for c in range(state["checked"])]
+            if stopped:
+                frontier = frontier.join(spark.read.parquet(*stopped), keys, "left_anti")
         with _NoAdaptive(spark):
             f = frontier
             for _ in range(spec.block):
-                f = _hop(f, hops, spec, walkers)
-            _with_cycle(f, spec).write.mode("overwrite").parquet(f"{run_dir}/end/{b:06d}")
-        end = spark.read.parquet(f"{run_dir}/end/{b:06d}")
-        live = _live(end, spec)
+                f = _hop(f, hops, walkers)
+            _with_cycle(f).write.mode("overwrite").parquet(f"{run_dir}/end/{b:06d}")
+        live = _live(spark.read.parquet(f"{run_dir}/end/{b:06d}"))
         if stop is not None and (b + 1) % stop_every == 0:
             first = max(0, b + 1 - stop_every)
             recent = spark.read.parquet(*[f"{run_dir}/end/{c:06d}" for c in range(first, b + 1)])
-            rows = _block_rows(recent.join(live.select("walker"), "walker", "left_semi"), spec)
-            flagged = stop(rows).where(F.col("stop")).select("walker").distinct()
-            flagged.write.mode("overwrite").parquet(f"{run_dir}/stopped/{state['checked']:06d}")
+            rows = _block_rows(recent.join(live.select(*keys), keys, "left_semi"))
+            flagged = stop(rows).where(F.col("stop")).select(*keys).distinct()
+            path = f"{run_dir}/stopped/{state['checked']:06d}"
+            flagged.write.mode("overwrite").parquet(path)
             state["checked"] += 1
-            live = live.join(spark.read.parquet(f"{run_dir}/stopped/{state['checked'] - 1:06d}"), "walker", "left_anti")
+            live = live.join(spark.read.parquet(path), keys, "left_anti")
         remaining = live.limit(1).count()
         state["blocks"] = b + 1
         state["done"] = remaining == 0
         _write_text(spark, progress_path, json.dumps(state))
         ran += 1
     ends = spark.read.parquet(*[f"{run_dir}/end/{c:06d}" for c in range(state["blocks"])])
-    return _block_rows(ends, spec)
+    return _block_rows(ends)
+
+
+def single_run_starts(starts: DataFrame, seed: int, max_steps: int) -> DataFrame:
+    """Starts ``(walker, id)`` of one run, as :func:`run_walks` takes them."""
+    return starts.select(
+        F.lit(0).cast("bigint").alias("run"), "walker", "id",
+        F.lit(int(seed)).cast("bigint").alias("seed"), F.lit(int(max_steps)).cast("bigint").alias("max_steps"),
+    )
 
 
 def random_walks(
@@ -267,24 +284,31 @@ def random_walks(
     max_steps: int,
     seed: int,
     run_dir: str,
-    block: int = 4,
+    spec: WalkSpec | None = None,
 ) -> DataFrame:
     """``(walker, step, id)`` for every step each walker reaches, step 0 at its start."""
-    return run_walks(spark, hops, starts, WalkSpec(max_steps=max_steps, seed=seed, block=block), run_dir)
+    rows = run_walks(spark, hops, single_run_starts(starts, seed, max_steps), run_dir, spec)
+    return rows.select("walker", "step", "id")
 
 
-def truncate_walks(visits: DataFrame, stop_col: str = "stop") -> DataFrame:
-    """Keep each walk up to and including its first row where ``stop_col`` holds."""
-    first = visits.where(F.col(stop_col)).groupBy("walker").agg(F.min("step").alias("_first_stop"))
-    kept = visits.join(first, "walker", "left")
+def truncate_walks(visits: DataFrame, stop_col: str = "stop", keys: list[str] | None = None) -> DataFrame:
+    """Keep each walk up to and including its first row where ``stop_col`` holds.
+
+    Walks are told apart by ``keys`` (default ``run, walker`` when there is a
+    ``run`` column, else ``walker``).
+    """
+    keys = keys or (["run", "walker"] if "run" in visits.columns else ["walker"])
+    first = visits.where(F.col(stop_col)).groupBy(*keys).agg(F.min("step").alias("_first_stop"))
+    kept = visits.join(first, keys, "left")
     return kept.where(F.col("_first_stop").isNull() | (F.col("step") <= F.col("_first_stop"))).drop("_first_stop")
 
 
-def merge_visits(visits: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per ``(step, id)``: ``walkers`` there, ``first_walker``, and the ``keep`` columns."""
+def merge_visits(visits: DataFrame, keep: list[str] | None = None, by: list[str] | None = None) -> DataFrame:
+    """One row per ``(step, id)`` (within each ``by`` group): ``walkers`` there, ``first_walker``,
+    and the ``keep`` columns, which agree among walkers that met."""
     aggs = [F.count(F.lit(1)).alias("walkers"), F.min("walker").alias("first_walker")]
     aggs += [F.first(c, ignorenulls=False).alias(c) for c in (keep or [])]
-    return visits.groupBy("step", "id").agg(*aggs)
+    return visits.groupBy(*(by or []), "step", "id").agg(*aggs)
 
 
 def visited_vertices(visits: DataFrame) -> DataFrame:

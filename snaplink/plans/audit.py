@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplink.operators.linkage import link_visits
-from snaplink.operators.sampling import hop_table, sample_starts
+from snaplink.operators.sampling import hop_table, one_run, sample_starts_runs
 from snaplink.operators.snapshot import build_graph, edges, require_valid, vertices
 from snaplink.operators.walks import WalkSpec, merge_visits, run_walks, truncate_walks
 from snaplink.session import work_dir
@@ -70,43 +70,68 @@ def resolve_max_steps(graph: Graph, max_steps: int | None, visit_multiple: int)
     return int(graph.vertices.count()) * int(visit_multiple)
 
 
-def audit_walks(
+def audit_runs(
     spark: SparkSession,
     baseline_vertices: DataFrame,
     graph: Graph,
-    threshold: float = DEFAULT_THRESHOLD,
-    walkers: int = DEFAULT_WALKERS,
-    max_steps: int = 0,
-    seed: int = DEFAULT_SEED,
+    runs: DataFrame,
     run_dir: str | None = None,
-    block: int = 4,
+    spec: WalkSpec | None = None,
     max_blocks: int | None = None,
 ) -> DataFrame | None:
-    """Per-walker linked visits ``(walker, step, id, match_id, outcome, …)``, each walk cut
-    after its first unconfirmed visit.  Returns None when ``max_blocks`` paused the run.
+    """Linked visits of several audits at once: ``(run, walker, step, id, match_id, outcome, …)``.
 
-    The walks are sampled first; every few blocks the recent visits of live
-    walkers are linked so that walkers already stopped are not walked further.
-    The visits are then linked once and each walk is cut.
+    ``runs`` holds ``(run, walkers, seed, max_steps, threshold)``, one row per
+    audit; it is a small parameter table.  All runs walk the same graph
+    together; each walk is cut after its first unconfirmed visit.  Returns
+    None when ``max_blocks`` paused the walk (call again with the same
+    ``run_dir`` to go on).
     """
     run_dir = run_dir or work_dir(spark, "walk-audit")
-    starts = sample_starts(graph.vertices, graph.hops, walkers, seed).select("walker", "id")
-
-    def stop(rows: DataFrame) -> DataFrame:
-        linked = link_visits(rows, graph.vertices, baseline_vertices, threshold, seed)
-        return linked.withColumn("stop", F.col("outcome") == "unconfirmed")
-
-    spec = WalkSpec(max_steps=max_steps, seed=seed, block=block)
-    walked = run_walks(spark, graph.hops, starts, spec, run_dir, stop=stop, max_blocks=max_blocks)
+    runs = runs.select("run", "walkers", "seed", "max_steps", "threshold").persist()
+    thresholds = [r[0] for r in runs.select("threshold").distinct().collect()]
+    starts = sample_starts_runs(graph.vertices, graph.hops, runs).select("run", "walker", "id", "seed", "max_steps")
+    params = F.broadcast(runs.select("run", "seed", "threshold"))
+
+    def link(rows: DataFrame) -> DataFrame:
+        rows = rows.join(params, "run")
+        parts = []
+        for t in thresholds:
+            mine = rows.where(F.col("threshold").eqNullSafe(F.lit(t)))
+            parts.append(link_visits(mine, graph.vertices, baseline_vertices, t, F.col("seed")))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out.withColumn("stop", F.col("outcome") == "unconfirmed")
+
+    walked = run_walks(spark, graph.hops, starts, run_dir, spec, stop=link, max_blocks=max_blocks)
     if walked is None:
         return None
-    linked = stop(walked)
-    return truncate_walks(linked)
+    return truncate_walks(link(walked))
+
+
+def audit_walks(
+    spark: SparkSession,
+    baseline_vertices: DataFrame,
+    graph: Graph,
+    threshold: float = DEFAULT_THRESHOLD,
+    walkers: int = DEFAULT_WALKERS,
+    max_steps: int = 0,
+    seed: int = DEFAULT_SEED,
+    run_dir: str | None = None,
+    spec: WalkSpec | None = None,
+    max_blocks: int | None = None,
+) -> DataFrame | None:
+    """Per-walker linked visits ``(walker, step, id, match_id, outcome, …)`` of one audit."""
+    runs = one_run(spark, walkers, seed, max_steps, threshold)
+    rows = audit_runs(spark, baseline_vertices, graph, runs, run_dir, spec, max_blocks)
+    return None if rows is None else rows.drop("run")
 
 
-def merged_audit(walk_rows: DataFrame) -> DataFrame:
-    """One row per distinct visit ``(step, id, match_id, outcome)``."""
-    return merge_visits(walk_rows, keep=["match_id", "outcome"]).select("step", "id", "match_id", "outcome")
+def merged_audit(walk_rows: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """One row per distinct visit ``([by…,] step, id, match_id, outcome)``."""
+    merged = merge_visits(walk_rows, keep=["match_id", "outcome"], by=by)
+    return merged.select(*(by or []), "step", "id", "match_id", "outcome")
 
 
 def walk_audit(
@@ -119,7 +144,7 @@ def walk_audit(
     visit_multiple: int = DEFAULT_VISIT_MULTIPLE,
     seed: int = DEFAULT_SEED,
     run_dir: str | None = None,
-    block: int = 4,
+    spec: WalkSpec | None = None,
 ) -> DataFrame:
     """The walk audit of ``current`` against ``baseline`` (component tables).
 
@@ -132,5 +157,5 @@ def walk_audit(
     base_v = vertices(baseline).persist(StorageLevel.MEMORY_AND_DISK)
     graph = Graph.from_components(current)
     steps = resolve_max_steps(graph, max_steps, visit_multiple)
-    rows = audit_walks(spark, base_v, graph, threshold, walkers, steps, seed, run_dir, block)
+    rows = audit_walks(spark, base_v, graph, threshold, walkers, steps, seed, run_dir, spec)
     return merged_audit(rows)
