@@ -90,6 +90,12 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, table_dir: str, key:
     return spark.read.parquet(f"{table_dir}/{version}")
 
 
+def has_version(spark: SparkSession, table_dir: str) -> bool:
+    """Whether a versioned table has a current version."""
+    fs, p = _fs(spark, f"{table_dir}/_current")
+    return bool(fs.exists(p))
+
+
 def read_versioned(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current version of a table written by :func:`upsert_by_key` or :func:`replace_table`."""
     return spark.read.parquet(f"{table_dir}/{read_text_file(spark, table_dir + '/_current').strip()}")
