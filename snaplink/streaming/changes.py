@@ -296,3 +296,33 @@ FROM u JOIN b ON b.valuable_data AND NOT isnan(b.stored_value) AND NOT isinf(b.s
   AND NOT isnan(u.node.stored_value) AND NOT isinf(u.node.stored_value)
   AND 1e0 - abs(b.stored_value - u.node.stored_value) > 999e-3
 GROUP BY ALL"""
+
+# The streamed node state and edge multiset end equal to the batch merges.
+STREAM_TOPOLOGY_CHANGES_SQL = """WITH
+v AS (SELECT id, stored_value, coalesce(valuable_data, false) AS valuable_data FROM (
+        SELECT id, stored_value, valuable_data, row_number() OVER (PARTITION BY id ORDER BY stored_value ASC NULLS LAST,
+               valuable_data ASC NULLS LAST) AS rn FROM current_snapshot WHERE kind = 'node' AND id IS NOT NULL) WHERE rn = 1),
+dc AS (SELECT DISTINCT ON (change_id) *, lower(trim(op)) AS op_norm FROM topology_changes),
+nc AS (SELECT node_id, event_ts, change_id, op_norm, node.stored_value AS sv, coalesce(node.valuable_data, false) AS vd
+       FROM dc WHERE op_norm IN ('node_upsert', 'node_delete') AND node_id IS NOT NULL
+         AND (op_norm <> 'node_upsert' OR node IS NOT NULL)),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY node_id ORDER BY event_ts DESC, change_id DESC) AS rn
+                     FROM nc) WHERE rn = 1)
+SELECT coalesce(v.id, w.node_id) AS id,
+       CASE WHEN w.node_id IS NOT NULL THEN w.sv ELSE v.stored_value END AS stored_value,
+       CASE WHEN w.node_id IS NOT NULL THEN w.vd ELSE v.valuable_data END AS valuable_data
+FROM v FULL JOIN w ON v.id = w.node_id
+WHERE w.op_norm IS NULL OR w.op_norm = 'node_upsert'"""
+
+STREAM_EDGE_CHANGES_SQL = """WITH
+e AS (SELECT from_id AS src, to_id AS dst FROM current_snapshot
+      WHERE kind = 'edge' AND from_id IS NOT NULL AND to_id IS NOT NULL),
+dc AS (SELECT DISTINCT ON (change_id) *, lower(trim(op)) AS op_norm FROM topology_changes),
+b AS (SELECT src, dst, count(*) AS n FROM e GROUP BY ALL),
+c AS (SELECT from_id AS src, to_id AS dst, count(*) FILTER (WHERE op_norm = 'edge_add') AS a,
+             count(*) FILTER (WHERE op_norm = 'edge_remove') AS r
+      FROM dc WHERE op_norm IN ('edge_add', 'edge_remove') AND from_id IS NOT NULL AND to_id IS NOT NULL GROUP BY ALL),
+j AS (SELECT coalesce(b.src, c.src) AS src, coalesce(b.dst, c.dst) AS dst,
+             greatest(coalesce(b.n, 0) + coalesce(c.a, 0) - coalesce(c.r, 0), 0) AS copies
+      FROM b FULL JOIN c ON b.src = c.src AND b.dst = c.dst)
+SELECT src, dst, copies FROM j WHERE copies > 0"""

@@ -77,3 +77,9 @@ def test_restart_neither_loses_nor_reapplies(spark, folder, feed_parts):
     assert _rows(final["nodes"]) == _rows(C.node_state_as_of_job(spark, folder).limit(0).unionByName(
         C.apply_topology_changes_job(spark, folder).select("id", "stored_value", "valuable_data")))
     assert _rows(final["edges"]) == _rows(C.apply_edge_changes_job(spark, folder))
+
+
+def test_streamed_state_matches_sql(spark, folder):
+    con = duck(folder)
+    assert_same_rows(S.stream_topology_changes_job(spark, folder), con, S.STREAM_TOPOLOGY_CHANGES_SQL)
+    assert_same_rows(S.stream_edge_changes_job(spark, folder), con, S.STREAM_EDGE_CHANGES_SQL)
