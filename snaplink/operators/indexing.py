@@ -14,6 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Groups up to this many rows are numbered by a plain window, one group per task.
+PLAIN_WINDOW_ROWS = 1_000_000
+
 
 def dense_index(
     df: DataFrame,
@@ -27,10 +30,19 @@ def dense_index(
 
     Rows tied on the order columns get distinct consecutive positions in an
     unspecified order.  With ``size_col`` the group's row count is added too.
-    The slice assignment is checkpointed so that positions stay consistent if
-    a task is retried.
+    When the largest group is checked to hold at most ``PLAIN_WINDOW_ROWS``
+    rows a plain window numbers each group in one task; otherwise groups are
+    sliced, and the slice assignment is checkpointed so that positions stay
+    consistent if a task is retried.
     """
     spark = df.sparkSession
+    largest = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    if largest is None or largest <= PLAIN_WINDOW_ROWS:
+        w = Window.partitionBy(*group_cols).orderBy(*order_cols)
+        out = df.withColumn(idx_col, (F.row_number().over(w) - 1).cast("bigint"))
+        if size_col:
+            out = out.withColumn(size_col, F.count(F.lit(1)).over(Window.partitionBy(*group_cols)))
+        return out
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*group_cols, *order_cols]
     sliced = (

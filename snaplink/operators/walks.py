@@ -34,7 +34,9 @@ from pyspark.sql import functions as F
 from snaplink.functions.draws import HOP, draw
 from snaplink.operators.sampling import vertex_state
 
-# Walkers up to this many are broadcast to every hop; the frontier has one row per live walker.
+# A hop table up to this many rows is broadcast, so a whole block of hops runs in one stage.
+BROADCAST_HOP_ROWS = 2_000_000
+# Beyond it, a frontier of up to this many walkers is broadcast to each hop's join instead.
 BROADCAST_WALKERS = 2_000_000
 
 StopFn = Callable[[DataFrame], DataFrame]
@@ -44,7 +46,7 @@ StopFn = Callable[[DataFrame], DataFrame]
 class WalkSpec:
     """How to evaluate walks: hops chained per block and the path window kept per walker."""
 
-    block: int = 4
+    block: int = 8
     window: int = 32
 
 
@@ -105,14 +107,17 @@ def initial_frontier(starts: DataFrame, hops: DataFrame) -> DataFrame:
 _CARRY = ["run", "walker", "seed", "max_steps"]
 
 
-def _hop(frontier: DataFrame, hops: DataFrame, walkers: int) -> DataFrame:
+def _hop(frontier: DataFrame, hops: DataFrame, walkers: int | None) -> DataFrame:
+    """One hop of every walker; ``walkers`` None means the hop table is broadcast."""
     can_move = (F.col("step") < F.col("max_steps")) & (F.col("deg") > 0)
     f = frontier.withColumn(
         "_nidx", F.when(can_move, draw(F.col("seed"), HOP, F.col("v"), F.col("step")) % F.col("deg")).otherwise(F.lit(-1))
     )
-    if walkers <= BROADCAST_WALKERS:
-        f = F.broadcast(f)
     h = hops.select(F.col("src").alias("_src"), F.col("idx").alias("_hidx"), "dst", "dst_degree", "dst_single")
+    if walkers is None:
+        h = F.broadcast(h)
+    elif walkers <= BROADCAST_WALKERS:
+        f = F.broadcast(f)
     j = f.join(h, (F.col("v") == F.col("_src")) & (F.col("_nidx") == F.col("_hidx")))
     moved = F.col("_nidx") >= 0
     return j.select(
@@ -209,7 +214,7 @@ def run_walks(
     run_dir: str,
     spec: WalkSpec | None = None,
     stop: StopFn | None = None,
-    stop_every: int = 4,
+    stop_every: int = 8,
     max_blocks: int | None = None,
 ) -> DataFrame | None:
     """Walk every start to a dead end or to its ``max_steps``: ``(run, walker, step, id)``.
@@ -226,13 +231,14 @@ def run_walks(
     walkers with a stopping visit are not walked further.  This only saves
     work: the caller still cuts each walk after its first stop.
     """
-    spec = spec or WalkSpec()
     keys = ["run", "walker"]
+    small_graph = hops.count() <= BROADCAST_HOP_ROWS
+    spec = spec or WalkSpec(block=8 if small_graph else 4)
     progress_path = f"{run_dir}/progress.json"
     state = {"blocks": 0, "done": False, "checked": 0}
     if _exists(spark, progress_path):
         state = json.loads(_read_text(spark, progress_path))
-    walkers = starts.count()
+    walkers = None if small_graph else starts.count()
     ran = 0
     while not state["done"]:
         if max_blocks is not None and ran >= max_blocks:
