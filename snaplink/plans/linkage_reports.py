@@ -184,6 +184,21 @@ def threshold_sensitivity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return threshold_sensitivity(cur_v, base_v, SENSITIVITY_THRESHOLDS)
 
 
+def _sensitivity_sql(t: str) -> str:
+    return f"""SELECT CAST({t} AS DOUBLE) AS threshold, CAST(coalesce(sum(n), 0) AS BIGINT) AS pairs,
+       count(*) FILTER (WHERE n = 0) AS no_match,
+       coalesce(sum(CASE WHEN n > 0 AND valuable_data THEN f / n END), 0e0) AS expected_confirmed,
+       coalesce(sum(CASE WHEN n > 0 AND valuable_data THEN (n - f) / n END), 0e0) AS expected_unconfirmed
+FROM (SELECT c.id, c.valuable_data, count(b.id) AS n, count(b.id) FILTER (WHERE b.valuable_data) AS f
+      FROM cur_v c LEFT JOIN base_v b ON {similar('c.stored_value', 'b.stored_value', t)}
+      GROUP BY c.id, c.valuable_data)"""
+
+
+THRESHOLD_SENSITIVITY_SQL = f"WITH {BOTH_VERTICES} " + "\nUNION ALL\n".join(
+    _sensitivity_sql(t) for t in ["9e-1", "99e-2", "999e-3", "9999e-4"]
+)
+
+
 def identity_linkage_quality(cur_v: DataFrame, base_v: DataFrame, threshold: float) -> DataFrame:
     """How often a host in both snapshots is recognised as itself: one row of counts."""
     shared = cur_v.select("id").join(base_v.select("id"), "id")
