@@ -507,6 +507,40 @@ def endpoint_copy_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stack([endpoint_copy_check(c, name) for name, c in _both(spark, data_dir)])
 
 
+def _copy_check_sql(table: str, name: str) -> str:
+    fields = ["id", "children", "props", "current_depth", "prop_value_range", "max_depth", "max_branching_factor",
+              "max_properties", "stored_value", "valuable_data"]
+
+    def same(copy: str) -> str:
+        conds = []
+        for f in fields:
+            if f == "stored_value":
+                conds.append(f"({copy}.{f} IS NOT DISTINCT FROM n.{f} OR (isnan({copy}.{f}) AND isnan(n.{f})))")
+            else:
+                conds.append(f"{copy}.{f} IS NOT DISTINCT FROM n.{f}")
+        return " AND ".join(conds)
+
+    parts = []
+    for side, id_col, copy in [("from", "e.from_id", "e.from_node"), ("to", "e.to_id", "e.to_node")]:
+        parts.append(f"""SELECT '{name}' AS snapshot, '{side}' AS side,
+       CASE WHEN {id_col} NOT IN (SELECT id FROM nodes_{name}) THEN 'undeclared'
+            WHEN {copy} IS NULL THEN 'null_copy'
+            WHEN {copy}.id IS DISTINCT FROM {id_col} THEN 'id_mismatch'
+            WHEN EXISTS (SELECT 1 FROM nodes_{name} n WHERE n.id = {id_col} AND {same(copy)}) THEN 'same'
+            ELSE 'stale' END AS status
+FROM {table} e WHERE e.kind = 'edge' AND {id_col} IS NOT NULL""")
+    return "\nUNION ALL\n".join(parts)
+
+
+ENDPOINT_COPY_CHECK_SQL = (
+    "WITH nodes_baseline AS (SELECT * FROM baseline_snapshot WHERE kind = 'node' AND id IS NOT NULL), "
+    "nodes_current AS (SELECT * FROM current_snapshot WHERE kind = 'node' AND id IS NOT NULL), "
+    "s AS (" + _copy_check_sql("baseline_snapshot", "baseline") + "\nUNION ALL\n"
+    + _copy_check_sql("current_snapshot", "current") + ") "
+    "SELECT snapshot, side, status, count(*) AS rows FROM s GROUP BY ALL"
+)
+
+
 def snapshot_profile(components: DataFrame, name: str) -> DataFrame:
     """One profile row of a snapshot (see the module docs of the report for the columns)."""
     raw = components.agg(

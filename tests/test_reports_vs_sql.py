@@ -26,6 +26,7 @@ CASES = {
     "dangling_edges": (S.dangling_edges_job, S.DANGLING_EDGES_SQL),
     "duplicate_node_conflicts": (S.duplicate_node_conflicts_job, S.DUPLICATE_NODE_CONFLICTS_SQL),
     "snapshot_profile": (S.snapshot_profile_job, S.SNAPSHOT_PROFILE_SQL),
+    "endpoint_copy_check": (S.endpoint_copy_check_job, S.ENDPOINT_COPY_CHECK_SQL),
     "quarantine_components": (S.quarantine_components_job, S.QUARANTINE_COMPONENTS_SQL),
     "load_snapshot": (S.load_snapshot_job, S.LOAD_SNAPSHOT_SQL),
     "similarity_join": (L.similarity_join_job, L.SIMILARITY_JOIN_SQL),
