@@ -26,6 +26,9 @@ _BUCKET_SLACK = 1.01
 
 OUTCOMES = ["no_match", "not_flagged", "confirmed", "unconfirmed"]
 
+# Above this many candidate pairs, counts and picks use rank ranges instead of listing pairs.
+PAIR_LIMIT = 50_000_000
+
 
 def _bucket(value, width: float):
     q = value / F.lit(width)
@@ -64,6 +67,32 @@ def similarity_join(
     return pairs.where(F.col("score") > F.lit(t)).select("id", "match_id", "value", "match_value", "score")
 
 
+def candidate_pair_estimate(left: DataFrame, right: DataFrame, threshold: float,
+                            left_value: str = "stored_value", right_value: str = "stored_value") -> int:
+    """The number of candidate pairs the bucketed join would produce, from bucket histograms.
+
+    An upper bound on the matching pairs, computed from two small aggregates.
+    """
+    t = float(threshold)
+    if math.isnan(t) or t >= 1.0:
+        return 0
+    width = _BUCKET_SLACK * (1.0 - t)
+    lh = left.where(is_finite(F.col(left_value))).groupBy(_bucket(F.col(left_value), width).alias("_b")).agg(
+        F.count(F.lit(1)).alias("_l"))
+    rh = right.where(is_finite(F.col(right_value))).groupBy(_bucket(F.col(right_value), width).alias("_b0")).agg(
+        F.count(F.lit(1)).alias("_r"))
+    rh = rh.withColumn("_b", F.explode(F.array(F.col("_b0") - 1, F.col("_b0"), F.col("_b0") + 1)))
+    est = lh.join(rh, "_b").agg(F.sum(F.col("_l") * F.col("_r"))).first()[0]
+    return int(est or 0)
+
+
+def choose_method(left: DataFrame, right: DataFrame, threshold: float, method: str = "auto") -> str:
+    """``pairs`` when the checked candidate count is at most ``PAIR_LIMIT``, else ``ranks``."""
+    if method != "auto":
+        return method
+    return "pairs" if candidate_pair_estimate(left, right, threshold) <= PAIR_LIMIT else "ranks"
+
+
 def match_index(pairs: DataFrame) -> DataFrame:
     """Number each host's matches by ``(match_value, match_id)``: adds ``idx`` and ``n_matches``."""
     return dense_index(pairs, ["id"], ["match_value", "match_id"], idx_col="idx", size_col="n_matches")
@@ -110,6 +139,23 @@ def classify_links(links: DataFrame) -> DataFrame:
     return links.withColumn("outcome", outcome(F.col("match_id"), F.col("valuable_data"), F.col("match_flagged")))
 
 
+def pick_by_ranks(rows: DataFrame, hosts: DataFrame, baseline_vertices: DataFrame, threshold: float, seed,
+                  step_col: str | None = "step") -> DataFrame:
+    """Like :func:`pick_matches` but from rank ranges: adds ``n_matches``, ``match_id`` and
+    ``match_flagged`` without listing pairs.  ``hosts`` gives ``(id, stored_value)``."""
+    from snaplink.operators.rank_linkage import match_ranges, pick_in_range, ranked_baseline
+
+    ranked = ranked_baseline(baseline_vertices)
+    queries = hosts.select(F.col("id").alias("qid"), F.col("stored_value").alias("x"))
+    ranges = match_ranges(queries, ranked, threshold).withColumnRenamed("qid", "id")
+    step = F.col(step_col) if step_col else F.lit(0)
+    r = rows.join(ranges, "id", "left").fillna(0, ["n", "lo"])
+    r = r.withColumn("_d", draw(seed, MATCH, F.col("id"), step))
+    out = pick_in_range(r, ranked, "_d").drop("_d", "lo")
+    out = out.withColumn("match_flagged", F.when(F.col("match_id").isNotNull(), F.col("match_flagged")))
+    return out.withColumnRenamed("n", "n_matches")
+
+
 def link_visits(
     visits: DataFrame,
     current_vertices: DataFrame,
@@ -117,17 +163,21 @@ def link_visits(
     threshold: float,
     seed,
     step_col: str = "step",
+    method: str = "auto",
 ) -> DataFrame:
     """Link each visit ``(…, step, id)`` to one similar baseline vertex and label it.
 
-    Only the visited ids are matched, so the pair list stays proportional to
-    the walks rather than to the square of the snapshot.  Adds
+    Only the visited ids are matched.  With few candidate pairs (checked) the
+    pairs are listed; otherwise matches are picked by rank range.  Adds
     ``valuable_data``, ``n_matches``, ``match_id``, ``match_flagged`` and ``outcome``.
     """
     visited = visits.select("id").distinct().join(current_vertices.select("id", "stored_value", "valuable_data"), "id")
+    attrs = current_vertices.select("id", "valuable_data")
+    if choose_method(visited, baseline_vertices, threshold, method) == "ranks":
+        picked = pick_by_ranks(visits, visited, baseline_vertices, threshold, seed, step_col)
+        return classify_links(picked.join(attrs, "id", "left"))
     pairs = similarity_join(visited, baseline_vertices, threshold)
     picked = pick_matches(visits, match_index(pairs), seed, step_col)
-    attrs = current_vertices.select("id", "valuable_data")
     picked = picked.join(attrs, "id", "left")
     marked = mark_known_flagged(picked, baseline_vertices.where(F.col("valuable_data")))
     return classify_links(marked)

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from snaplink.operators import snapshot as snap
 from snaplink.operators.linkage import (
     OUTCOMES,
+    choose_method,
     classify_links,
     mark_known_flagged,
     match_index,
+    pick_by_ranks,
     pick_matches,
     similarity_join,
 )
@@ -53,10 +55,17 @@ def mark_known_flagged_job(spark: SparkSession, data_dir: str) -> DataFrame:
 MARK_KNOWN_FLAGGED_SQL = f"WITH {PAIRS_CTE} SELECT id, match_id, match_flagged FROM p"
 
 
-def sample_match(cur_v: DataFrame, base_v: DataFrame, threshold: float, seed: int) -> DataFrame:
-    """``(id, valuable_data, n_matches, match_id)``: one uniform match per current vertex, at step 0."""
+def sample_match(cur_v: DataFrame, base_v: DataFrame, threshold: float, seed: int, method: str = "auto") -> DataFrame:
+    """``(id, valuable_data, n_matches, match_id)``: one uniform match per current vertex, at step 0.
+
+    Pairs are listed when their checked number is small, else matches are
+    picked by rank range (see :mod:`snaplink.operators.rank_linkage`).
+    """
+    rows = cur_v.select("id", "valuable_data")
+    if choose_method(cur_v, base_v, threshold, method) == "ranks":
+        return pick_by_ranks(rows, cur_v, base_v, threshold, seed, step_col=None).drop("match_flagged")
     pairs = similarity_join(cur_v, base_v, threshold)
-    return pick_matches(cur_v.select("id", "valuable_data"), match_index(pairs), seed, step_col=None)
+    return pick_matches(rows, match_index(pairs), seed, step_col=None)
 
 
 def sample_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +103,18 @@ def single_step_linkage_job(spark: SparkSession, data_dir: str) -> DataFrame:
 SINGLE_STEP_LINKAGE_SQL = f"WITH {PICKS_CTE} SELECT outcome, count(*) AS vertices FROM links GROUP BY 1"
 
 
-def match_counts(cur_v: DataFrame, base_v: DataFrame, threshold: float) -> DataFrame:
-    """Per current vertex: ``(id, valuable_data, n, f)`` = matches and flagged matches (0 if none)."""
+def match_counts(cur_v: DataFrame, base_v: DataFrame, threshold: float, method: str = "auto") -> DataFrame:
+    """Per current vertex: ``(id, valuable_data, n, f)`` = matches and flagged matches (0 if none).
+
+    Counted from listed pairs when their checked number is small, else from rank ranges.
+    """
+    if choose_method(cur_v, base_v, threshold, method) == "ranks":
+        from snaplink.operators.rank_linkage import flagged_in_range, match_ranges, ranked_baseline
+
+        ranked = ranked_baseline(base_v)
+        q = cur_v.select(F.col("id").alias("qid"), F.col("stored_value").alias("x"))
+        r = flagged_in_range(match_ranges(q, ranked, threshold), ranked).select(F.col("qid").alias("id"), "n", "f")
+        return cur_v.select("id", "valuable_data").join(r, "id", "left").fillna(0, ["n", "f"])
     pairs = similarity_join(cur_v, base_v, threshold)
     flagged = base_v.where(F.col("valuable_data")).select(F.col("id").alias("match_id"), F.lit(1).alias("_f"))
     per = pairs.join(flagged, "match_id", "left").groupBy("id").agg(
