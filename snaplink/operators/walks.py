@@ -25,6 +25,7 @@ with the same folder resumes after the last finished block.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
 from typing import Callable
 
@@ -63,7 +64,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
@@ -221,9 +222,10 @@ def run_walks(
 
     ``starts`` holds ``(run, walker, id, seed, max_steps)``: several runs (for
     instance one per seed) walk together and are told apart by ``run``.  Each
-    block of ``spec.block`` hops is written under ``run_dir`` and progress is
-    recorded after it, so a call with the same folder resumes after the last
-    finished block.  ``max_blocks`` limits the blocks run in one call; the
+    block of ``spec.block`` hops is written to a new folder under ``run_dir``
+    and a progress file naming the finished blocks is added after it, so a
+    call with the same folder resumes after the last finished block; nothing
+    already written is rewritten.  ``max_blocks`` limits the blocks run in one call; the
     result is then None until a later call finishes the walk.
 
     ``stop``, when given, receives visit rows ``(run, walker, step, id)`` every
@@ -234,10 +236,8 @@ def run_walks(
     keys = ["run", "walker"]
     small_graph = hops.count() <= BROADCAST_HOP_ROWS
     spec = spec or WalkSpec(block=8 if small_graph else 4)
-    progress_path = f"{run_dir}/progress.json"
-    state = {"blocks": 0, "done": False, "checked": 0}
-    if _exists(spark, progress_path):
-        state = json.loads(_read_text(spark, progress_path))
+    token = uuid.uuid4().hex[:10]
+    state = _last_progress(spark, run_dir) or {"blocks": 0, "done": False, "ends": [], "stopped": []}
     walkers = None if small_graph else starts.count()
     ran = 0
     while not state["done"]:
@@ -247,32 +247,42 @@ def run_walks(
         if b == 0:
             frontier = initial_frontier(starts, hops)
         else:
-            frontier = _next_frontier(_live(spark.read.parquet(f"{run_dir}/end/{b - 1:06d}")), spec)
-            stopped = [f"{run_dir}/stopped/{c:06d}" for c in range(state["checked"])]
-            if stopped:
-                frontier = frontier.join(spark.read.parquet(*stopped), keys, "left_anti")
+            frontier = _next_frontier(_live(spark.read.parquet(state["ends"][-1])), spec)
+            if state["stopped"]:
+                frontier = frontier.join(spark.read.parquet(*state["stopped"]), keys, "left_anti")
+        end_path = f"{run_dir}/end/{b:06d}-{token}"
         with _NoAdaptive(spark):
             f = frontier
             for _ in range(spec.block):
                 f = _hop(f, hops, walkers)
-            _with_cycle(f).write.mode("overwrite").parquet(f"{run_dir}/end/{b:06d}")
-        live = _live(spark.read.parquet(f"{run_dir}/end/{b:06d}"))
+            _with_cycle(f).write.mode("errorifexists").parquet(end_path)
+        ends = state["ends"] + [end_path]
+        stopped = list(state["stopped"])
+        live = _live(spark.read.parquet(end_path))
         if stop is not None and (b + 1) % stop_every == 0:
-            first = max(0, b + 1 - stop_every)
-            recent = spark.read.parquet(*[f"{run_dir}/end/{c:06d}" for c in range(first, b + 1)])
+            recent = spark.read.parquet(*ends[-stop_every:])
             rows = _block_rows(recent.join(live.select(*keys), keys, "left_semi"))
             flagged = stop(rows).where(F.col("stop")).select(*keys).distinct()
-            path = f"{run_dir}/stopped/{state['checked']:06d}"
-            flagged.write.mode("overwrite").parquet(path)
-            state["checked"] += 1
+            path = f"{run_dir}/stopped/{b:06d}-{token}"
+            flagged.write.mode("errorifexists").parquet(path)
+            stopped.append(path)
             live = live.join(spark.read.parquet(path), keys, "left_anti")
         remaining = live.limit(1).count()
-        state["blocks"] = b + 1
-        state["done"] = remaining == 0
-        _write_text(spark, progress_path, json.dumps(state))
+        state = {"blocks": b + 1, "done": remaining == 0, "ends": ends, "stopped": stopped}
+        _write_text(spark, f"{run_dir}/progress/{b + 1:06d}-{token}.json", json.dumps(state))
         ran += 1
-    ends = spark.read.parquet(*[f"{run_dir}/end/{c:06d}" for c in range(state["blocks"])])
-    return _block_rows(ends)
+    return _block_rows(spark.read.parquet(*state["ends"]))
+
+
+def _last_progress(spark: SparkSession, run_dir: str) -> dict | None:
+    """The progress recorded after the last finished block, if any."""
+    fs, p = _fs(spark, f"{run_dir}/progress")
+    if not fs.exists(p):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(p) if st.getPath().getName().endswith(".json"))
+    if not names:
+        return None
+    return json.loads(_read_text(spark, f"{run_dir}/progress/{names[-1]}"))
 
 
 def single_run_starts(starts: DataFrame, seed: int, max_steps: int) -> DataFrame:

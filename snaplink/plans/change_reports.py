@@ -32,7 +32,7 @@ def _dc(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_topology_changes_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     merged = ch.apply_topology_changes(snap.vertices(tables.current(spark, data_dir)), tables.changes(spark, data_dir))
     out_dir = out_dir or work_dir(spark, "merged-vertices")
-    merged.write.mode("overwrite").parquet(out_dir)
+    merged.write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
@@ -70,7 +70,7 @@ NODE_STATE_AS_OF_SQL = (
 def apply_edge_changes_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     merged = ch.apply_edge_changes(snap.edges(tables.current(spark, data_dir)), tables.changes(spark, data_dir))
     out_dir = out_dir or work_dir(spark, "merged-edges")
-    merged.write.mode("overwrite").parquet(out_dir)
+    merged.write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
@@ -97,8 +97,7 @@ def write_next_snapshot(spark: SparkSession, current: DataFrame, changes: DataFr
     merged_e = ch.expand_copies(ch.apply_edge_changes(snap.edges(current), changes))
     rows = to_component_rows(merged_v.select("id", "stored_value", "valuable_data"), merged_e)
     sinks.replace_table(spark, rows, target_dir)
-    version = sinks.read_text_file(spark, f"{target_dir}/_current").strip()
-    return read_components(spark, f"{target_dir}/{version}").select(*SHORT_COMPONENT_COLUMNS)
+    return read_components(spark, sinks.current_version(spark, target_dir)).select(*SHORT_COMPONENT_COLUMNS)
 
 
 def write_next_snapshot_job(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -126,12 +125,12 @@ def audit_after_changes_job(spark: SparkSession, data_dir: str, out_dir: str | N
     current, changes = tables.current(spark, data_dir), tables.changes(spark, data_dir)
     merged_v = ch.apply_topology_changes(snap.vertices(current), changes).select("id", "stored_value", "valuable_data")
     merged_e = ch.expand_copies(ch.apply_edge_changes(snap.edges(current), changes))
-    merged_v.write.mode("overwrite").parquet(f"{out_dir}/vertices")
-    merged_e.write.mode("overwrite").parquet(f"{out_dir}/edges")
+    merged_v.write.mode("errorifexists").parquet(f"{out_dir}/vertices")
+    merged_e.write.mode("errorifexists").parquet(f"{out_dir}/edges")
     g = Graph.from_tables(spark.read.parquet(f"{out_dir}/vertices"), spark.read.parquet(f"{out_dir}/edges"))
     base_v = snap.vertices(tables.baseline(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     rows = audit_walks(spark, base_v, g, max_steps=resolve_max_steps(g, None, 2), run_dir=f"{out_dir}/walks")
-    merged_audit(rows).write.mode("overwrite").parquet(f"{out_dir}/visits")
+    merged_audit(rows).write.mode("errorifexists").parquet(f"{out_dir}/visits")
     visits = spark.read.parquet(f"{out_dir}/visits")
     return visits.agg(
         F.count(F.lit(1)).alias("visits"),

@@ -616,8 +616,8 @@ def quarantine_components(spark: SparkSession, snapshots: list[tuple[str, DataFr
     """Write unusable rows with their reason to ``out_dir/quarantine`` and good rows unchanged to
     ``out_dir/good``, partitioned by snapshot; return row counts per ``(snapshot, reason)``."""
     labelled = _stack([quarantine_reason(c).withColumn("snapshot", F.lit(name)) for name, c in snapshots])
-    labelled.where(F.col("reason") != "ok").write.mode("overwrite").partitionBy("snapshot").parquet(f"{out_dir}/quarantine")
-    labelled.where(F.col("reason") == "ok").drop("reason").write.mode("overwrite").partitionBy("snapshot").parquet(
+    labelled.where(F.col("reason") != "ok").write.mode("errorifexists").partitionBy("snapshot").parquet(f"{out_dir}/quarantine")
+    labelled.where(F.col("reason") == "ok").drop("reason").write.mode("errorifexists").partitionBy("snapshot").parquet(
         f"{out_dir}/good"
     )
     q = spark.read.parquet(f"{out_dir}/quarantine").groupBy("snapshot", "reason").agg(F.count(F.lit(1)).alias("rows"))
@@ -657,8 +657,8 @@ def load_snapshot(spark: SparkSession, snapshots: list[tuple[str, DataFrame]], o
         g = snap.degrees(snap.build_graph(v, e), e)
         vparts.append(g.select(F.lit(name).alias("snapshot"), "*"))
         eparts.append(e.select(F.lit(name).alias("snapshot"), "src", "dst"))
-    _stack(eparts).write.mode("overwrite").partitionBy("snapshot").parquet(f"{out_dir}/edges")
-    _stack(vparts).write.mode("overwrite").partitionBy("snapshot").parquet(f"{out_dir}/vertices")
+    _stack(eparts).write.mode("errorifexists").partitionBy("snapshot").parquet(f"{out_dir}/edges")
+    _stack(vparts).write.mode("errorifexists").partitionBy("snapshot").parquet(f"{out_dir}/vertices")
     out = spark.read.parquet(f"{out_dir}/vertices")
     return out.select("snapshot", "id", "stored_value", "valuable_data", "declared", "out_degree", "in_degree")
 

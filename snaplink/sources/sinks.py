@@ -6,6 +6,7 @@ works on a local folder, HDFS or an object store.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
-def write_text_file(spark: SparkSession, path: str, text: str, overwrite: bool = True) -> None:
-    """Write ``text`` as one file at ``path``; any failure to write raises."""
+def write_text_file(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
+    """Write ``text`` as one file at ``path``; any failure to write, or an existing file, raises."""
     fs, p = _fs(spark, path)
     out = fs.create(p, overwrite)
     try:
@@ -65,45 +66,64 @@ def write_summary(
     """
     row = counts.select("confirmed", "unconfirmed").first()
     lines = summary_lines(row["confirmed"] or 0, row["unconfirmed"] or 0, success_label, failure_label)
-    write_text_file(spark, path, "\n".join(lines) + "\n")
+    write_text_file(spark, path, "\n".join(lines) + "\n", overwrite=False)
     back = read_text_file(spark, path).split("\n")
     return spark.createDataFrame([(i + 1, line) for i, line in enumerate(back) if line], "line_no int, line string")
 
 
-def upsert_by_key(spark: SparkSession, updates: DataFrame, table_dir: str, key: str) -> DataFrame:
-    """Upsert ``updates`` into a versioned Parquet table keyed by ``key``.
+def _versions(spark: SparkSession, table_dir: str) -> list[str]:
+    """Committed version folders of a table, oldest first."""
+    fs, p = _fs(spark, table_dir)
+    if not fs.exists(p):
+        return []
+    names = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("v-") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            names.append(name)
+    return sorted(names)
 
-    Each write makes a new version folder holding the old rows whose key is
-    not updated plus the updates, then points ``table_dir/_current`` at it.
-    Readers follow the pointer, so they see the old or the new version, and a
-    rerun with the same updates leaves the same table.
-    """
-    pointer = f"{table_dir}/_current"
-    fs, p = _fs(spark, pointer)
-    old = None
-    if fs.exists(p):
-        old = spark.read.parquet(f"{table_dir}/{read_text_file(spark, pointer).strip()}")
-    merged = updates if old is None else old.join(updates.select(key), key, "left_anti").unionByName(updates)
-    version = f"v-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("errorifexists").parquet(f"{table_dir}/{version}")
-    write_text_file(spark, pointer, version)
-    return spark.read.parquet(f"{table_dir}/{version}")
+
+def _new_version() -> str:
+    return f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def has_version(spark: SparkSession, table_dir: str) -> bool:
-    """Whether a versioned table has a current version."""
-    fs, p = _fs(spark, f"{table_dir}/_current")
-    return bool(fs.exists(p))
+    """Whether a versioned table has a committed version."""
+    return bool(_versions(spark, table_dir))
+
+
+def current_version(spark: SparkSession, table_dir: str) -> str:
+    """The folder of the newest committed version."""
+    versions = _versions(spark, table_dir)
+    if not versions:
+        raise FileNotFoundError(f"no committed version under {table_dir}")
+    return f"{table_dir}/{versions[-1]}"
 
 
 def read_versioned(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current version of a table written by :func:`upsert_by_key` or :func:`replace_table`."""
-    return spark.read.parquet(f"{table_dir}/{read_text_file(spark, table_dir + '/_current').strip()}")
+    """The newest committed version of a table written by :func:`upsert_by_key` or :func:`replace_table`."""
+    return spark.read.parquet(current_version(spark, table_dir))
+
+
+def upsert_by_key(spark: SparkSession, updates: DataFrame, table_dir: str, key: str) -> DataFrame:
+    """Upsert ``updates`` into a versioned Parquet table keyed by ``key``.
+
+    Each write adds a new version folder holding the old rows whose key is
+    not updated plus the updates.  A version becomes visible only when its
+    write has committed, and readers take the newest committed one, so they
+    see the old or the new table; a rerun with the same updates leaves the
+    same rows.  Old versions are kept.
+    """
+    old = read_versioned(spark, table_dir) if has_version(spark, table_dir) else None
+    merged = updates if old is None else old.join(updates.select(key), key, "left_anti").unionByName(updates)
+    path = f"{table_dir}/{_new_version()}"
+    merged.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def replace_table(spark: SparkSession, df: DataFrame, table_dir: str) -> DataFrame:
-    """Write ``df`` as a new version of ``table_dir`` and switch readers to it in one step."""
-    version = f"v-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(f"{table_dir}/{version}")
-    write_text_file(spark, f"{table_dir}/_current", version)
-    return spark.read.parquet(f"{table_dir}/{version}")
+    """Write ``df`` as a new version of ``table_dir``; readers switch to it once it has committed."""
+    path = f"{table_dir}/{_new_version()}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -15,6 +15,8 @@ counted.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,26 +40,42 @@ def read_change_stream(spark: SparkSession, path: str, files_per_batch: int | No
     return reader.parquet(path)
 
 
+def _committed(spark: SparkSession, out_dir: str) -> dict[int, str]:
+    """Per micro-batch id, one committed attempt folder ``out_dir/batch=<id>/<attempt>``."""
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(out_dir)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    found: dict[int, str] = {}
+    if not fs.exists(root):
+        return found
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if not name.startswith("batch="):
+            continue
+        b = int(name.split("=", 1)[1])
+        for att in sorted(a.getPath().getName() for a in fs.listStatus(st.getPath())):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), f"{att}/_SUCCESS")):
+                found[b] = f"{out_dir}/{name}/{att}"
+                break
+    return found
+
+
 def _batches(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame | None:
     """Rows written by earlier batches (``batch < before``), or None if there are none."""
-    fs_path = spark._jvm.org.apache.hadoop.fs.Path(out_dir)
-    fs = fs_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(fs_path):
-        return None
-    ids = []
-    for st in fs.listStatus(fs_path):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            b = int(name.split("=", 1)[1])
-            if before is None or b < before:
-                ids.append(b)
-    if not ids:
+    done = _committed(spark, out_dir)
+    paths = [p for b, p in sorted(done.items()) if before is None or b < before]
+    if not paths:
         return None
-    return spark.read.option("basePath", out_dir).parquet(*[f"{out_dir}/batch={b}" for b in sorted(ids)])
+    return spark.read.parquet(*paths)
 
 
 def _write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+    """Write a micro-batch's rows once.  A replayed batch whose earlier attempt committed is
+    skipped (its rows are the same); otherwise the rows go to a fresh attempt folder."""
+    spark = df.sparkSession
+    if batch_id in _committed(spark, out_dir):
+        return
+    df.write.mode("errorifexists").parquet(f"{out_dir}/batch={batch_id}/{uuid.uuid4().hex[:12]}")
 
 
 def _run(stream: DataFrame, fn, checkpoint: str, once: bool = True):
@@ -97,7 +115,7 @@ def dedup_change_stream(spark: SparkSession, source: str, out_dir: str, checkpoi
     if out is None:
         return spark.createDataFrame([], "change_id bigint, op string, node_id bigint, from_id bigint, to_id bigint, "
                                          "event_ts timestamp, received_ts timestamp")
-    return out.drop("batch")
+    return out
 
 
 # ---------------------------------------------------------------- hourly counts, late messages included
@@ -153,8 +171,7 @@ def stream_topology_changes(spark: SparkSession, vertices: DataFrame, source: st
         merged = ch.apply_node_winners(vertices, sinks.read_versioned(spark, winners_table))
     else:
         merged = vertices.withColumn("changed", F.lit(False))
-    merged.write.mode("overwrite").parquet(f"{out_dir}/nodes")
-    return spark.read.parquet(f"{out_dir}/nodes").select("id", "stored_value", "valuable_data")
+    return sinks.replace_table(spark, merged, f"{out_dir}/nodes").select("id", "stored_value", "valuable_data")
 
 
 # ---------------------------------------------------------------- edge multiset
@@ -182,8 +199,7 @@ def stream_edge_changes(spark: SparkSession, edges: DataFrame, source: str, out_
         table = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("copies"))
     else:
         table = ch.apply_edge_counts(edges, counts)
-    table.write.mode("overwrite").parquet(f"{out_dir}/edges")
-    return spark.read.parquet(f"{out_dir}/edges")
+    return sinks.replace_table(spark, table, f"{out_dir}/edges")
 
 
 # ---------------------------------------------------------------- look-alike alerts
@@ -215,7 +231,7 @@ def stream_lookalike_alerts(spark: SparkSession, baseline_vertices: DataFrame, s
     out = _batches(spark, alerts_dir)
     if out is None:
         return spark.createDataFrame([], "change_id bigint, node_id bigint, event_ts timestamp, n_flagged_matches bigint")
-    return out.drop("batch")
+    return out
 
 
 # ---------------------------------------------------------------- jobs over a data folder

@@ -84,9 +84,10 @@ def test_next_snapshot_switches_atomically_and_reads_back(spark, sf_dir):
     merged_e = C.apply_edge_changes_job(spark, sf_dir)
     assert out.where(F.col("kind") == "node").count() == merged_v.count()
     assert out.where(F.col("kind") == "edge").count() == merged_e.agg(F.sum("copies")).first()[0]
-    version = open(os.path.join(target, "_current")).read().strip()
-    again = read_components(spark, os.path.join(target, version))
+    version = sinks.current_version(spark, target)
+    again = read_components(spark, version)
     assert again.schema == COMPONENT_SCHEMA
     second = C.write_next_snapshot_job(spark, sf_dir, target)
-    assert open(os.path.join(target, "_current")).read().strip() != version
+    assert sinks.current_version(spark, target) != version
+    assert os.path.exists(version)
     assert _rows(second) == _rows(out)

@@ -67,3 +67,12 @@ def test_sweep_matches_model(spark, sf_dir, model):
         visits = {(s, v, o) for _, rs in per.values() for (s, v, _, o) in rs}
         c = collections.Counter(o for _, _, o in visits)
         assert got[sid] == (steps, len(visits), c["confirmed"], c["unconfirmed"], c["no_match"], c["not_flagged"]), sid
+
+
+def test_resumed_audit_equals_uninterrupted(spark, sf_dir):
+    import tempfile
+
+    run_dir = tempfile.mkdtemp(prefix="resume-")
+    # stop after every block and start again from the same folder
+    resumed = sorted(tuple(r) for r in W.resume_walk_audit_job(spark, sf_dir, run_dir, blocks_per_call=1).collect())
+    assert resumed == sorted(tuple(r) for r in W.walk_audit_job(spark, sf_dir).collect())
