@@ -76,3 +76,15 @@ def test_resumed_audit_equals_uninterrupted(spark, sf_dir):
     # stop after every block and start again from the same folder
     resumed = sorted(tuple(r) for r in W.resume_walk_audit_job(spark, sf_dir, run_dir, blocks_per_call=1).collect())
     assert resumed == sorted(tuple(r) for r in W.walk_audit_job(spark, sf_dir).collect())
+
+
+def test_visit_share_matches_model(spark, sf_dir, model):
+    got = {r["id"]: (r["visits"], r["share"]) for r in W.walk_visit_share_job(spark, sf_dir).collect()}
+    counts = collections.Counter()
+    for _, _, s in model.starts(10_000, 42):
+        for _, v in model.walk(s, 200, 42):
+            counts[v] += 1
+    total = sum(counts.values())
+    assert {k: v[0] for k, v in got.items()} == dict(counts)
+    for k, (_, share) in got.items():
+        assert abs(share - counts[k] / total) < 1e-12
