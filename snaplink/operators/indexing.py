@@ -25,18 +25,21 @@ def dense_index(
     idx_col: str = "idx",
     size_col: str | None = None,
     partitions: int | None = None,
+    largest: int | None = None,
 ) -> DataFrame:
     """Add ``idx_col``, the 0-based position of each row in its group ordered by ``order_cols``.
 
     Rows tied on the order columns get distinct consecutive positions in an
     unspecified order.  With ``size_col`` the group's row count is added too.
-    When the largest group is checked to hold at most ``PLAIN_WINDOW_ROWS``
-    rows a plain window numbers each group in one task; otherwise groups are
+    When the largest group is checked (or, via ``largest``, known from the
+    caller) to hold at most ``PLAIN_WINDOW_ROWS`` rows a plain window numbers
+    each group in one task; otherwise groups are
     sliced, and the slice assignment is checkpointed so that positions stay
     consistent if a task is retried.
     """
     spark = df.sparkSession
-    largest = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    if largest is None:
+        largest = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
     if largest is None or largest <= PLAIN_WINDOW_ROWS:
         w = Window.partitionBy(*group_cols).orderBy(*order_cols)
         out = df.withColumn(idx_col, (F.row_number().over(w) - 1).cast("bigint"))

@@ -86,16 +86,21 @@ def candidate_pair_estimate(left: DataFrame, right: DataFrame, threshold: float,
     return int(est or 0)
 
 
-def choose_method(left: DataFrame, right: DataFrame, threshold: float, method: str = "auto") -> str:
-    """``pairs`` when the checked candidate count is at most ``PAIR_LIMIT``, else ``ranks``."""
+def choose_method(left: DataFrame, right: DataFrame, threshold: float, method: str = "auto") -> tuple[str, int | None]:
+    """``("pairs", estimate)`` when the checked candidate count is at most ``PAIR_LIMIT``,
+    else ``("ranks", estimate)``; a forced method comes back with no estimate."""
     if method != "auto":
-        return method
-    return "pairs" if candidate_pair_estimate(left, right, threshold) <= PAIR_LIMIT else "ranks"
+        return method, None
+    est = candidate_pair_estimate(left, right, threshold)
+    return ("pairs" if est <= PAIR_LIMIT else "ranks"), est
 
 
-def match_index(pairs: DataFrame) -> DataFrame:
-    """Number each host's matches by ``(match_value, match_id)``: adds ``idx`` and ``n_matches``."""
-    return dense_index(pairs, ["id"], ["match_value", "match_id"], idx_col="idx", size_col="n_matches")
+def match_index(pairs: DataFrame, largest: int | None = None) -> DataFrame:
+    """Number each host's matches by ``(match_value, match_id)``: adds ``idx`` and ``n_matches``.
+
+    ``largest`` is a known bound on any host's matches (such as the candidate estimate)."""
+    return dense_index(pairs, ["id"], ["match_value", "match_id"], idx_col="idx", size_col="n_matches",
+                       largest=largest)
 
 
 def pick_matches(visits: DataFrame, indexed: DataFrame, seed, step_col: str | None = "step") -> DataFrame:
@@ -173,11 +178,12 @@ def link_visits(
     """
     visited = visits.select("id").distinct().join(current_vertices.select("id", "stored_value", "valuable_data"), "id")
     attrs = current_vertices.select("id", "valuable_data")
-    if choose_method(visited, baseline_vertices, threshold, method) == "ranks":
+    chosen, estimate = choose_method(visited, baseline_vertices, threshold, method)
+    if chosen == "ranks":
         picked = pick_by_ranks(visits, visited, baseline_vertices, threshold, seed, step_col)
         return classify_links(picked.join(attrs, "id", "left"))
     pairs = similarity_join(visited, baseline_vertices, threshold)
-    picked = pick_matches(visits, match_index(pairs), seed, step_col)
+    picked = pick_matches(visits, match_index(pairs, estimate), seed, step_col)
     picked = picked.join(attrs, "id", "left")
     marked = mark_known_flagged(picked, baseline_vertices.where(F.col("valuable_data")))
     return classify_links(marked)

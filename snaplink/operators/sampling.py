@@ -26,7 +26,8 @@ def hop_table(graph_vertices: DataFrame, edge_df: DataFrame) -> DataFrame:
     """
     stats = edge_df.groupBy("src").agg(
         F.count(F.lit(1)).alias("degree"), (F.min("dst") == F.max("dst")).alias("single")
-    )
+    ).persist()
+    largest = stats.agg(F.max("degree")).first()[0] or 0
     vstate = (
         graph_vertices.select("id")
         .join(stats, F.col("id") == F.col("src"), "left")
@@ -36,7 +37,7 @@ def hop_table(graph_vertices: DataFrame, edge_df: DataFrame) -> DataFrame:
             F.coalesce("single", F.lit(False)).alias("single"),
         )
     )
-    indexed = dense_index(edge_df.select("src", "dst"), ["src"], ["dst"])
+    indexed = dense_index(edge_df.select("src", "dst"), ["src"], ["dst"], largest=largest)
     moves = indexed.join(vstate.withColumnRenamed("id", "dst"), "dst").select(
         "src", "idx", "dst", F.col("degree").alias("dst_degree"), F.col("single").alias("dst_single")
     )
@@ -60,8 +61,8 @@ def vertex_state(hops: DataFrame) -> DataFrame:
 def sample_origins(vertex_df: DataFrame, runs: DataFrame, tag: str = ORIGIN) -> DataFrame:
     """For each run ``(run, walkers, seed, …)``: ``walkers`` draws with replacement among the
     vertices ordered by id, as ``(run, walker, id)`` plus the run's columns."""
-    ordered = dense_index(vertex_df.select("id").withColumn("_all", F.lit(0)), ["_all"], ["id"])
-    total = ordered.count()
+    total = vertex_df.count()
+    ordered = dense_index(vertex_df.select("id").withColumn("_all", F.lit(0)), ["_all"], ["id"], largest=total)
     walkers = runs.withColumn(
         "walker", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("walkers").cast("bigint")))
     ).where(F.col("walker") >= 1)

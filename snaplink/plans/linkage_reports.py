@@ -62,10 +62,11 @@ def sample_match(cur_v: DataFrame, base_v: DataFrame, threshold: float, seed: in
     picked by rank range (see :mod:`snaplink.operators.rank_linkage`).
     """
     rows = cur_v.select("id", "valuable_data")
-    if choose_method(cur_v, base_v, threshold, method) == "ranks":
+    chosen, estimate = choose_method(cur_v, base_v, threshold, method)
+    if chosen == "ranks":
         return pick_by_ranks(rows, cur_v, base_v, threshold, seed, step_col=None).drop("match_flagged")
     pairs = similarity_join(cur_v, base_v, threshold)
-    return pick_matches(rows, match_index(pairs), seed, step_col=None)
+    return pick_matches(rows, match_index(pairs, estimate), seed, step_col=None)
 
 
 def sample_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +109,7 @@ def match_counts(cur_v: DataFrame, base_v: DataFrame, threshold: float, method:
 
     Counted from listed pairs when their checked number is small, else from rank ranges.
     """
-    if choose_method(cur_v, base_v, threshold, method) == "ranks":
+    if choose_method(cur_v, base_v, threshold, method)[0] == "ranks":
         from snaplink.operators.rank_linkage import flagged_in_range, match_ranges, ranked_baseline
 
         ranked = ranked_baseline(base_v)
