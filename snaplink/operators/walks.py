@@ -39,6 +39,19 @@ from snaplink.operators.sampling import vertex_state
 BROADCAST_HOP_ROWS = 2_000_000
 # Beyond it, a frontier of up to this many walkers is broadcast to each hop's join instead.
 BROADCAST_WALKERS = 2_000_000
+# Beyond the bound the hop table is written partitioned by a hash bucket of ``src``, about this
+# many rows per bucket, so dynamic partition pruning reads only the live walkers' buckets.
+ROWS_PER_HOP_BUCKET = 1_000_000
+MAX_HOP_BUCKETS = 65_536
+
+
+def bucketed_hop_table(spark: SparkSession, hops: DataFrame, rows: int, run_dir: str) -> tuple[DataFrame, int]:
+    """Write the hop table partitioned by ``_hb = pmod(xxhash64(src), n)`` and read it back."""
+    n = max(1, min(MAX_HOP_BUCKETS, rows // ROWS_PER_HOP_BUCKET + 1))
+    path = f"{run_dir}/hops-bucketed"
+    out = hops.withColumn("_hb", F.pmod(F.xxhash64("src"), F.lit(n)))
+    out.repartition("_hb").sortWithinPartitions("src", "idx").write.mode("errorifexists").partitionBy("_hb").parquet(path)
+    return spark.read.parquet(path), n
 
 StopFn = Callable[[DataFrame], DataFrame]
 
@@ -108,18 +121,31 @@ def initial_frontier(starts: DataFrame, hops: DataFrame) -> DataFrame:
 _CARRY = ["run", "walker", "seed", "max_steps"]
 
 
-def _hop(frontier: DataFrame, hops: DataFrame, walkers: int | None) -> DataFrame:
-    """One hop of every walker; ``walkers`` None means the hop table is broadcast."""
+def _hop(frontier: DataFrame, hops: DataFrame, walkers: int | None, buckets: int | None = None) -> DataFrame:
+    """One hop of every walker.
+
+    ``walkers`` None means the hop table is broadcast.  Otherwise the frontier
+    is broadcast; with ``buckets`` the hop table is partitioned by a hash
+    bucket of ``src`` and the bucket is a join key, so only the buckets of
+    the live walkers' vertices are read.
+    """
     can_move = (F.col("step") < F.col("max_steps")) & (F.col("deg") > 0)
     f = frontier.withColumn(
         "_nidx", F.when(can_move, draw(F.col("seed"), HOP, F.col("v"), F.col("step")) % F.col("deg")).otherwise(F.lit(-1))
     )
-    h = hops.select(F.col("src").alias("_src"), F.col("idx").alias("_hidx"), "dst", "dst_degree", "dst_single")
+    cols = [F.col("src").alias("_src"), F.col("idx").alias("_hidx"), "dst", "dst_degree", "dst_single"]
+    cond = (F.col("v") == F.col("_src")) & (F.col("_nidx") == F.col("_hidx"))
+    if buckets:
+        f = f.withColumn("_fb", F.pmod(F.xxhash64("v"), F.lit(buckets)))
+        h = hops.select(*cols, "_hb")
+        cond = cond & (F.col("_fb") == F.col("_hb"))
+    else:
+        h = hops.select(*cols)
     if walkers is None:
         h = F.broadcast(h)
     elif walkers <= BROADCAST_WALKERS:
         f = F.broadcast(f)
-    j = f.join(h, (F.col("v") == F.col("_src")) & (F.col("_nidx") == F.col("_hidx")))
+    j = f.join(h, cond)
     moved = F.col("_nidx") >= 0
     return j.select(
         *_CARRY,
@@ -234,9 +260,13 @@ def run_walks(
     work: the caller still cuts each walk after its first stop.
     """
     keys = ["run", "walker"]
-    small_graph = hops.count() <= BROADCAST_HOP_ROWS
+    hop_rows = hops.count()
+    small_graph = hop_rows <= BROADCAST_HOP_ROWS
     spec = spec or WalkSpec(block=8 if small_graph else 4)
     token = uuid.uuid4().hex[:10]
+    buckets = None
+    if not small_graph:
+        hops, buckets = bucketed_hop_table(spark, hops, hop_rows, f"{run_dir}/tables-{token}")
     state = _last_progress(spark, run_dir) or {"blocks": 0, "done": False, "ends": [], "stopped": []}
     walkers = None if small_graph else starts.count()
     ran = 0
@@ -254,7 +284,7 @@ def run_walks(
         with _NoAdaptive(spark):
             f = frontier
             for _ in range(spec.block):
-                f = _hop(f, hops, walkers)
+                f = _hop(f, hops, walkers, buckets)
             _with_cycle(f).write.mode("errorifexists").parquet(end_path)
         ends = state["ends"] + [end_path]
         stopped = list(state["stopped"])

@@ -88,3 +88,28 @@ def test_visit_share_matches_model(spark, sf_dir, model):
     assert {k: v[0] for k, v in got.items()} == dict(counts)
     for k, (_, share) in got.items():
         assert abs(share - counts[k] / total) < 1e-12
+
+
+def test_large_graph_path_gives_the_same_walks(spark, sf_dir, model, monkeypatch):
+    from snaplink.operators import walks
+
+    small = sorted(tuple(r) for r in W.random_walks_job(spark, sf_dir).collect())
+    monkeypatch.setattr(walks, "BROADCAST_HOP_ROWS", 0)
+    monkeypatch.setattr(walks, "ROWS_PER_HOP_BUCKET", 50)
+    large = sorted(tuple(r) for r in W.random_walks_job(spark, sf_dir).collect())
+    assert large == small
+
+
+def test_bucketed_hops_are_pruned_at_run_time(spark, sf_dir):
+    import tempfile
+
+    from snaplink.operators import walks
+    from snaplink.operators.sampling import sample_starts
+    from snaplink.plans.audit import Graph
+    from snaplink.plans import tables
+
+    g = Graph.from_components(tables.current(spark, sf_dir))
+    hops, n = walks.bucketed_hop_table(spark, g.hops, g.hops.count() * 10, tempfile.mkdtemp(prefix="hops-"))
+    starts = walks.single_run_starts(sample_starts(g.vertices, g.hops, 100, 42).select("walker", "id"), 42, 10)
+    plan = walks._hop(walks.initial_frontier(starts, g.hops), hops, 100, n)._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruning" in plan.lower()
