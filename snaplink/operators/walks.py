@@ -35,6 +35,8 @@ from pyspark.sql import functions as F
 from snaplink.functions.draws import HOP, draw
 from snaplink.operators.sampling import vertex_state
 
+# Steps of a locked walker's closed-form rest expanded by one task.
+TAIL_CHUNK = 1_000_000
 # A hop table up to this many rows is broadcast, so a whole block of hops runs in one stage.
 BROADCAST_HOP_ROWS = 2_000_000
 # Beyond it, a frontier of up to this many walkers is broadcast to each hop's join instead.
@@ -183,13 +185,21 @@ def _block_rows(frontier: DataFrame) -> DataFrame:
         "run", "walker", "base", "emitted", F.posexplode(F.col("path")).alias("_pos", "id")
     ).select("run", "walker", (F.col("base") + F.col("_pos")).alias("step"), "id", "emitted")
     walked = walked.where(F.col("step") > F.col("emitted")).select("run", "walker", "step", "id")
-    locked = frontier.where(F.col("_locked"))
-    rest = locked.select(
+    locked = frontier.where(F.col("_locked") & (F.col("step") < F.col("max_steps")))
+    # the rest of a locked walk can be as long as the step cap: cut it into chunks of steps
+    # spread over tasks first, then expand each chunk
+    chunk = F.lit(TAIL_CHUNK).cast("bigint")
+    left = F.col("max_steps") - F.col("step")
+    chunks = locked.select(
+        "run", "walker", "step", "max_steps", "_cycle",
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((left - 1) / chunk).cast("bigint"))).alias("_c"),
+    ).repartition("run", "walker", "_c")
+    rest = chunks.select(
         "run",
         "walker",
         "step",
         "_cycle",
-        F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("max_steps") - F.col("step"))).alias("_k"),
+        F.explode(F.sequence(F.col("_c") * chunk + 1, F.least((F.col("_c") + 1) * chunk, left))).alias("_k"),
     ).select(
         "run",
         "walker",

@@ -113,3 +113,19 @@ def test_bucketed_hops_are_pruned_at_run_time(spark, sf_dir):
     starts = walks.single_run_starts(sample_starts(g.vertices, g.hops, 100, 42).select("walker", "id"), 42, 10)
     plan = walks._hop(walks.initial_frontier(starts, g.hops), hops, 100, n)._jdf.queryExecution().executedPlan().toString()
     assert "dynamicpruning" in plan.lower()
+
+
+def test_locked_walk_rest_in_small_chunks(spark, monkeypatch):
+    from tests.conftest import data_root
+
+    from snaplink.operators import walks
+
+    folder = os.path.join(data_root(), "sf0.01")
+    m = Model(os.path.join(folder, "baseline_snapshot.parquet"), os.path.join(folder, "current_snapshot.parquet"))
+    want = []
+    for w, _, s in m.starts(100, 42):
+        want += [(w, step, v) for step, v in m.walk(s, 2 * len(m.cur), 42)]
+    cap = 2 * len(m.cur)
+    assert any(step == cap for _, step, _ in want)  # a walker is locked on a cycle up to the cap
+    monkeypatch.setattr(walks, "TAIL_CHUNK", 7)
+    assert sorted(tuple(r) for r in W.random_walks_job(spark, folder).collect()) == sorted(want)
