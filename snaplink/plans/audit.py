@@ -15,6 +15,7 @@ confirmed and unconfirmed visits are the audit's result.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -107,7 +108,10 @@ def audit_runs(
     walked = run_walks(spark, graph.hops, starts, run_dir, spec, stop=link, max_blocks=max_blocks)
     if walked is None:
         return None
-    return truncate_walks(link(walked))
+    # link every visit once into a table of its own; cutting and merging then read that table
+    linked_path = f"{run_dir}/linked-{uuid.uuid4().hex[:10]}"
+    link(walked).write.mode("errorifexists").parquet(linked_path)
+    return truncate_walks(spark.read.parquet(linked_path))
 
 
 def audit_walks(
