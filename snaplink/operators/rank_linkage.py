@@ -109,3 +109,43 @@ def pick_in_range(rows: DataFrame, ranked: DataFrame, draw_col: str) -> DataFram
     r = rows.withColumn("_rank", F.when(F.col("n") > 0, F.col("lo") + F.col(draw_col) % F.col("n")))
     chosen = ranked.select(F.col("rank").alias("_rank"), "match_id", F.col("flagged").alias("match_flagged"))
     return r.join(chosen, "_rank", "left").drop("_rank")
+
+
+def _count_at_or_below(points: DataFrame, ranked: DataFrame) -> DataFrame:
+    """For points ``(qid, v)``: ``(qid, le)``, the number of baseline values ``<= v``."""
+    pts = points.select("v", F.lit(2).alias("kind"), "qid")
+    base = ranked.select(F.col("match_value").alias("v"), F.lit(1).alias("kind"), F.lit(None).cast("bigint").alias("qid"))
+    allp = dense_index(pts.unionByName(base).withColumn("_g", F.lit(0)), ["_g"], ["v", "kind", "qid"], idx_col="_pos")
+    only = dense_index(pts.withColumn("_g", F.lit(0)), ["_g"], ["v", "kind", "qid"], idx_col="_qpos")
+    j = allp.where(F.col("kind") == 2).join(only.select("qid", "_qpos"), "qid")
+    return j.select("qid", (F.col("_pos") - F.col("_qpos")).alias("le"))
+
+
+def nearest_baseline(queries: DataFrame, ranked: DataFrame) -> DataFrame:
+    """For queries ``(qid, x)``: the nearest finite baseline host by ``|b - x|``, ties to the
+    smaller id: ``(qid, nearest_id, nearest_flagged, nearest_diff, nearest_ties)``, where
+    ``nearest_ties`` counts the baseline hosts at that same distance."""
+    q = queries.where(is_finite(F.col("x")))
+    le = _count_at_or_below(q.select("qid", F.col("x").alias("v")), ranked)
+    groups = ranked.groupBy("match_value").agg(F.min("rank").alias("_first"), F.count(F.lit(1)).alias("_size"))
+    rows = ranked.join(groups, "match_value")
+    below = rows.select(F.col("rank").alias("_p"), F.col("match_value").alias("_vp"), F.col("_first").alias("_fp"),
+                        F.col("_size").alias("_sp"))
+    above = rows.select(F.col("rank").alias("_q"), F.col("match_value").alias("_vq"), F.col("_size").alias("_sq"))
+    firsts = ranked.select(F.col("rank").alias("_fp"), F.col("match_id").alias("_idp"), F.col("flagged").alias("_flp"))
+    seconds = ranked.select(F.col("rank").alias("_q"), F.col("match_id").alias("_idq"), F.col("flagged").alias("_flq"))
+    r = q.join(le, "qid").withColumn("_p", F.col("le") - 1).withColumn("_q", F.col("le"))
+    r = r.join(below, "_p", "left").join(above, "_q", "left").join(firsts, "_fp", "left").join(seconds, "_q", "left")
+    dp = F.abs(F.col("_vp") - F.col("x"))
+    dq = F.abs(F.col("_vq") - F.col("x"))
+    take_p = F.col("_idq").isNull() | (F.col("_idp").isNotNull() & (
+        (dp < dq) | ((dp == dq) & (F.col("_idp") < F.col("_idq")))))
+    diff = F.when(take_p, dp).otherwise(dq)
+    ties = F.coalesce(F.when(dp == diff, F.col("_sp")), F.lit(0)) + F.coalesce(F.when(dq == diff, F.col("_sq")), F.lit(0))
+    return r.select(
+        "qid",
+        F.when(take_p, F.col("_idp")).otherwise(F.col("_idq")).alias("nearest_id"),
+        F.when(take_p, F.col("_flp")).otherwise(F.col("_flq")).alias("nearest_flagged"),
+        diff.alias("nearest_diff"),
+        ties.cast("bigint").alias("nearest_ties"),
+    ).where(F.col("nearest_id").isNotNull())

@@ -219,9 +219,15 @@ THRESHOLD_SENSITIVITY_SQL = f"WITH {BOTH_VERTICES} " + "\nUNION ALL\n".join(
 )
 
 
-def identity_linkage_quality(cur_v: DataFrame, base_v: DataFrame, threshold: float) -> DataFrame:
-    """How often a host in both snapshots is recognised as itself: one row of counts."""
+def identity_linkage_quality(cur_v: DataFrame, base_v: DataFrame, threshold: float, method: str = "auto") -> DataFrame:
+    """How often a host in both snapshots is recognised as itself: one row of counts.
+
+    With many candidate pairs (checked) the counts come from rank ranges and
+    the nearest baseline value instead of from listed pairs.
+    """
     shared = cur_v.select("id").join(base_v.select("id"), "id")
+    if choose_method(cur_v.join(shared, "id", "left_semi"), base_v, threshold, method)[0] == "ranks":
+        return _identity_by_ranks(cur_v, base_v, shared, threshold)
     pairs = similarity_join(cur_v.join(shared, "id", "left_semi"), base_v, threshold)
     pairs = pairs.withColumn("_d", F.abs(F.col("match_value") - F.col("value")))
     per = pairs.groupBy("id").agg(
@@ -263,10 +269,39 @@ SELECT count(*) AS shared, count(*) FILTER (WHERE self_d IS NOT NULL) AS self_ma
 FROM j"""
 
 
-def lookalike_candidates(cur_v: DataFrame, base_v: DataFrame, threshold: float) -> DataFrame:
+def _identity_by_ranks(cur_v: DataFrame, base_v: DataFrame, shared: DataFrame, threshold: float) -> DataFrame:
+    from snaplink.functions.similarity import similar
+    from snaplink.operators.rank_linkage import match_ranges, nearest_baseline, ranked_baseline
+
+    ranked = ranked_baseline(base_v)
+    hosts = cur_v.join(shared, "id", "left_semi").select(F.col("id").alias("qid"), F.col("stored_value").alias("x"))
+    ranges = match_ranges(hosts, ranked, threshold)
+    near = nearest_baseline(hosts, ranked)
+    own = base_v.select(F.col("id").alias("qid"), F.col("stored_value").alias("_own"))
+    s = hosts.join(ranges, "qid", "left").join(near, "qid", "left").join(own, "qid")
+    self_matched = similar(F.col("x"), F.col("_own"), threshold)
+    self_nearest = self_matched & (F.col("nearest_id") == F.col("qid")) & (F.col("nearest_ties") == 1)
+    return s.agg(
+        F.count(F.lit(1)).alias("shared"),
+        F.count_if(self_matched).cast("bigint").alias("self_matched"),
+        F.count_if(F.coalesce(self_nearest, F.lit(False))).cast("bigint").alias("self_nearest"),
+        F.count_if(self_matched & (F.col("n") > 1)).cast("bigint").alias("ambiguous"),
+        F.count_if(F.coalesce(F.col("n"), F.lit(0)) == 0).cast("bigint").alias("unmatched"),
+    )
+
+
+def lookalike_candidates(cur_v: DataFrame, base_v: DataFrame, threshold: float, method: str = "auto") -> DataFrame:
     """New flagged current hosts imitating a baseline host: ``(id, stored_value, n_matches,
-    nearest_id, nearest_flagged)``."""
+    nearest_id, nearest_flagged)``; from rank ranges when the checked pair count is large."""
     new_flagged = cur_v.where(F.col("valuable_data")).join(base_v.select("id"), "id", "left_anti")
+    if choose_method(new_flagged, base_v, threshold, method)[0] == "ranks":
+        from snaplink.operators.rank_linkage import match_ranges, nearest_baseline, ranked_baseline
+
+        ranked = ranked_baseline(base_v)
+        q = new_flagged.select(F.col("id").alias("qid"), F.col("stored_value").alias("x"))
+        r = match_ranges(q, ranked, threshold).where(F.col("n") > 0).join(nearest_baseline(q, ranked), "qid")
+        return r.join(new_flagged.select(F.col("id").alias("qid"), "stored_value"), "qid").select(
+            F.col("qid").alias("id"), "stored_value", F.col("n").alias("n_matches"), "nearest_id", "nearest_flagged")
     pairs = similarity_join(new_flagged, base_v, threshold)
     pairs = mark_known_flagged(pairs, snap.flagged_vertices(base_v))
     best = F.min(F.struct(F.abs(F.col("match_value") - F.col("value")).alias("d"), F.col("match_id"), F.col("match_flagged")))

@@ -47,3 +47,11 @@ def test_estimate_bounds_the_pairs(spark, folder):
     b = snap.vertices(tables.baseline(spark, folder))
     c = snap.vertices(tables.current(spark, folder))
     assert candidate_pair_estimate(c, b, 0.99) >= similarity_join(c, b, 0.99).count()
+
+
+def test_identity_and_lookalikes_agree(spark, folder):
+    b = snap.vertices(tables.baseline(spark, folder))
+    c = snap.vertices(tables.current(spark, folder))
+    for t in [0.999, 0.99]:
+        assert _rows(L.identity_linkage_quality(c, b, t, "ranks")) == _rows(L.identity_linkage_quality(c, b, t, "pairs"))
+        assert _rows(L.lookalike_candidates(c, b, t, "ranks")) == _rows(L.lookalike_candidates(c, b, t, "pairs"))
