@@ -327,9 +327,11 @@ SELECT id, value AS stored_value, n_matches, match_id AS nearest_id, match_flagg
 APPROX_THRESHOLDS = [0.999, 0.99]
 
 
-def match_pair_count(cur_v: DataFrame, base_v: DataFrame, threshold: float) -> DataFrame:
-    """The number of matching pairs, counted by the bucketed join without collecting pairs."""
-    return similarity_join(cur_v, base_v, threshold).agg(F.count(F.lit(1)).alias("pairs")).select(
+def match_pair_count(cur_v: DataFrame, base_v: DataFrame, threshold: float, method: str = "auto") -> DataFrame:
+    """The number of matching pairs: the sum of per-host match counts, which come from listed
+    pairs or, when the checked pair count is large, from rank ranges."""
+    counts = match_counts(cur_v, base_v, threshold, method)
+    return counts.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("pairs")).select(
         F.lit(float(threshold)).alias("threshold"), "pairs"
     )
 

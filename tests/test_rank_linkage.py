@@ -55,3 +55,9 @@ def test_identity_and_lookalikes_agree(spark, folder):
     for t in [0.999, 0.99]:
         assert _rows(L.identity_linkage_quality(c, b, t, "ranks")) == _rows(L.identity_linkage_quality(c, b, t, "pairs"))
         assert _rows(L.lookalike_candidates(c, b, t, "ranks")) == _rows(L.lookalike_candidates(c, b, t, "pairs"))
+
+
+def test_pair_counts_agree(spark, folder):
+    b = snap.vertices(tables.baseline(spark, folder))
+    c = snap.vertices(tables.current(spark, folder))
+    assert _rows(L.match_pair_count(c, b, 0.99, "ranks")) == _rows(L.match_pair_count(c, b, 0.99, "pairs"))
