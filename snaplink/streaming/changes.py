@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplink.functions.changes import EDGE_OPS, NODE_OPS, VALID_OPS, normalized_op
+from snaplink.functions.changes import EDGE_OPS, VALID_OPS, normalized_op
 from snaplink.operators import changes as ch
 from snaplink.operators.linkage import similarity_join
 from snaplink.schema import CHANGE_SCHEMA
