@@ -129,3 +129,33 @@ def test_locked_walk_rest_in_small_chunks(spark, monkeypatch):
     assert any(step == cap for _, step, _ in want)  # a walker is locked on a cycle up to the cap
     monkeypatch.setattr(walks, "TAIL_CHUNK", 7)
     assert sorted(tuple(r) for r in W.random_walks_job(spark, folder).collect()) == sorted(want)
+
+
+def test_self_audit_matches_model(spark, sf_dir):
+    base = os.path.join(sf_dir, "baseline_snapshot.parquet")
+    m = Model(base, base)
+    per = m.audit()
+    visits = {(s, v, mid, o) for _, rs in per.values() for (s, v, mid, o) in rs}
+    c = collections.Counter(o for *_, o in visits)
+    row = W.self_audit_control_job(spark, sf_dir).first()
+    assert tuple(row) == (len(visits), c["confirmed"], c["unconfirmed"], c["not_flagged"], c["no_match"],
+                          sum(1 for s, v, mid, o in visits if mid == v))
+
+
+def test_seed_spread_matches_model(spark, sf_dir, model):
+    got = {r["seed"]: tuple(r)[1:] for r in W.audit_seed_spread_job(spark, sf_dir).collect()}
+    assert sorted(got) == list(range(1, 33))
+    for seed in [1, 7, 32]:
+        per = model.audit(max_steps=50, seed=seed)
+        visits = {(s, v, o) for _, rs in per.values() for (s, v, _, o) in rs}
+        c = collections.Counter(o for *_, o in visits)
+        assert got[seed] == (len(visits), c["confirmed"], c["unconfirmed"]), seed
+
+
+def test_recorded_results_replace_rows_on_rerun(spark, sf_dir):
+    import tempfile
+
+    table = os.path.join(tempfile.mkdtemp(prefix="results-"), "audit")
+    first = sorted(tuple(r) for r in W.record_audit_results_job(spark, sf_dir, table).collect())
+    again = sorted(tuple(r) for r in W.record_audit_results_job(spark, sf_dir, table).collect())
+    assert first == again and len(again) == 8
