@@ -159,3 +159,19 @@ def test_recorded_results_replace_rows_on_rerun(spark, sf_dir):
     first = sorted(tuple(r) for r in W.record_audit_results_job(spark, sf_dir, table).collect())
     again = sorted(tuple(r) for r in W.record_audit_results_job(spark, sf_dir, table).collect())
     assert first == again and len(again) == 8
+
+
+def test_audit_after_changes_matches_model_on_merged_snapshot(spark, sf_dir):
+    import tempfile
+
+    from snaplink.plans import change_reports as C
+    from snaplink.sources import sinks
+
+    target = os.path.join(tempfile.mkdtemp(prefix="next-"), "snapshot")
+    C.write_next_snapshot_job(spark, sf_dir, target)
+    m = Model(os.path.join(sf_dir, "baseline_snapshot.parquet"), sinks.current_version(spark, target))
+    per = m.audit()
+    visits = {(s, v, o) for _, rs in per.values() for (s, v, _, o) in rs}
+    c = collections.Counter(o for *_, o in visits)
+    row = C.audit_after_changes_job(spark, sf_dir).first()
+    assert tuple(row) == (len(visits), c["confirmed"], c["unconfirmed"], c["not_flagged"], c["no_match"])
