@@ -38,6 +38,6 @@ def draw(seed, tag: str, a, b) -> Column:
 
 
 def draw_value(seed: int, tag: str, a: int, b: int) -> int:
-    """The same draw computed in Python, for checks and small drivers."""
+    """The same draw computed in plain Python, for checks."""
     digest = hashlib.md5(f"{seed}:{tag}:{a}:{b}".encode()).hexdigest()
     return int(digest[:15], 16)
