@@ -354,3 +354,72 @@ ADVANCE_FRONTIER_SQL = f"""WITH {_SAMPLING_CTE}
 SELECT s.walker, CAST(1 AS BIGINT) AS step, ei.dst AS id
 FROM starts s JOIN deg ON deg.src = s.id
 JOIN ei ON ei.src = s.id AND ei.i = {_draw('42', 'hop', 's.id', '0')} % deg.deg"""
+
+
+# ---------------------------------------------------------------- DuckDB checks of the walk jobs
+# Walks as recursive CTEs with the step cap of twice the current vertex count; the audit links each
+# visit inside the recursion so a walk stops after its first unconfirmed visit.
+
+_BASE_CTE = _vertices_cte("baseline_snapshot", "bv")
+
+_LINK_CTE = f"""{_BASE_CTE},
+pairs AS (SELECT c.id, b.id AS match_id, b.stored_value AS match_value, b.valuable_data AS match_flagged
+          FROM v c JOIN bv b ON c.stored_value IS NOT NULL AND NOT isnan(c.stored_value) AND NOT isinf(c.stored_value)
+            AND b.stored_value IS NOT NULL AND NOT isnan(b.stored_value) AND NOT isinf(b.stored_value)
+            AND 1e0 - abs(b.stored_value - c.stored_value) > 999e-3),
+mi AS (SELECT id, match_id, match_flagged, row_number() OVER (PARTITION BY id ORDER BY match_value, match_id) - 1 AS i,
+              count(*) OVER (PARTITION BY id) AS n FROM pairs)"""
+
+_CAP = "(SELECT 2 * count(*) FROM v)"
+
+RANDOM_WALKS_SQL = f"""WITH RECURSIVE {_SAMPLING_CTE},
+walk(walker, step, id) AS (
+  SELECT walker, CAST(0 AS BIGINT), id FROM starts
+  UNION ALL
+  SELECT w.walker, w.step + 1, ei.dst FROM walk w JOIN deg ON deg.src = w.id
+  JOIN ei ON ei.src = w.id AND ei.i = {_draw('42', 'hop', 'w.id', 'w.step')} % deg.deg
+  WHERE w.step < {_CAP})
+SELECT walker, step, id FROM walk"""
+
+_AUDIT_CTE = f"""{_SAMPLING_CTE}, {_LINK_CTE},
+walk(walker, step, id, match_id, outcome) AS (
+  SELECT s.walker, CAST(0 AS BIGINT), s.id, mi.match_id,
+         CASE WHEN mi.match_id IS NULL THEN 'no_match' WHEN NOT vv.valuable_data THEN 'not_flagged'
+              WHEN mi.match_flagged THEN 'confirmed' ELSE 'unconfirmed' END
+  FROM starts s LEFT JOIN v vv ON vv.id = s.id
+  LEFT JOIN (SELECT DISTINCT id, n FROM mi) mn ON mn.id = s.id
+  LEFT JOIN mi ON mi.id = s.id AND mi.i = {_draw('42', 'match', 's.id', '0')} % mn.n
+  UNION ALL
+  SELECT w.walker, w.step + 1, ei.dst, mi.match_id,
+         CASE WHEN mi.match_id IS NULL THEN 'no_match' WHEN NOT vv.valuable_data THEN 'not_flagged'
+              WHEN mi.match_flagged THEN 'confirmed' ELSE 'unconfirmed' END
+  FROM walk w JOIN deg ON deg.src = w.id
+  JOIN ei ON ei.src = w.id AND ei.i = {_draw('42', 'hop', 'w.id', 'w.step')} % deg.deg
+  LEFT JOIN v vv ON vv.id = ei.dst
+  LEFT JOIN (SELECT DISTINCT id, n FROM mi) mn ON mn.id = ei.dst
+  LEFT JOIN mi ON mi.id = ei.dst AND mi.i = {_draw('42', 'match', 'ei.dst', 'w.step + 1')} % mn.n
+  WHERE w.step < {_CAP} AND w.outcome <> 'unconfirmed'),
+visits AS (SELECT DISTINCT step, id, match_id, outcome FROM walk)"""
+
+WALK_AUDIT_SQL = f"WITH RECURSIVE {_AUDIT_CTE} SELECT step, id, match_id, outcome FROM visits"
+
+TRUNCATE_WALKS_SQL = f"WITH RECURSIVE {_AUDIT_CTE} SELECT walker, step, id, outcome FROM walk"
+
+MERGE_VISITS_SQL = f"""WITH RECURSIVE {_AUDIT_CTE}
+SELECT step, id, count(*) AS walkers, min(walker) AS first_walker, min(outcome) AS outcome FROM walk GROUP BY step, id"""
+
+VISITED_VERTICES_SQL = f"""WITH RECURSIVE {_AUDIT_CTE}
+SELECT id, min(step) AS first_step, max(step) AS last_step, count(*) AS n_visits FROM visits GROUP BY id"""
+
+OUTCOME_COUNTS_SQL = f"""WITH RECURSIVE {_AUDIT_CTE},
+names(outcome) AS (VALUES ('no_match'), ('not_flagged'), ('confirmed'), ('unconfirmed'))
+SELECT names.outcome, count(visits.id) AS visits, count(DISTINCT visits.id) AS vertices
+FROM names LEFT JOIN visits ON visits.outcome = names.outcome GROUP BY names.outcome"""
+
+AUDIT_BY_STEP_SQL = f"""WITH RECURSIVE {_AUDIT_CTE}
+SELECT step, count(*) AS visits, count(*) FILTER (WHERE outcome = 'confirmed') AS confirmed,
+       count(*) FILTER (WHERE outcome = 'unconfirmed') AS unconfirmed FROM visits GROUP BY step"""
+
+WALK_AUDIT_SUMMARY_SQL = f"""WITH RECURSIVE {_AUDIT_CTE}
+SELECT count(*) FILTER (WHERE outcome = 'confirmed') AS confirmed,
+       count(*) FILTER (WHERE outcome = 'unconfirmed') AS unconfirmed FROM visits"""
