@@ -235,7 +235,8 @@ SENSOR_SESSIONS_SQL = f"""WITH {_CHANGES_CTE},
 l AS (SELECT sensor, event_ts, lag(event_ts) OVER (PARTITION BY sensor ORDER BY event_ts) AS prev FROM dc),
 f AS (SELECT *, CASE WHEN prev IS NULL OR epoch_us(event_ts) - epoch_us(prev) > 600000000 THEN 1 ELSE 0 END AS st FROM l),
 g AS (SELECT *, sum(st) OVER (PARTITION BY sensor ORDER BY event_ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM f)
-SELECT sensor, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*) AS changes FROM g GROUP BY sensor, sid"""
+SELECT sensor, min(event_ts) AT TIME ZONE 'UTC' AS session_start, max(event_ts) AT TIME ZONE 'UTC' AS session_end,
+       count(*) AS changes FROM g GROUP BY sensor, sid"""
 
 
 def node_change_bursts_job(spark: SparkSession, data_dir: str, min_changes: int = 5) -> DataFrame:
@@ -249,7 +250,7 @@ def node_change_bursts_job(spark: SparkSession, data_dir: str, min_changes: int
 
 
 NODE_CHANGE_BURSTS_SQL = f"""WITH {_CHANGES_CTE}
-SELECT node_id, time_bucket(INTERVAL 1 HOUR, event_ts) AS window_start, count(*) AS changes,
+SELECT node_id, time_bucket(INTERVAL 1 HOUR, event_ts) AT TIME ZONE 'UTC' AS window_start, count(*) AS changes,
        count(*) FILTER (WHERE op_norm = 'node_delete') AS deletes
 FROM dc WHERE op_norm IN ('node_upsert', 'node_delete') AND node_id IS NOT NULL
 GROUP BY ALL HAVING count(*) >= 5"""

@@ -289,14 +289,15 @@ def stream_lookalike_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame
 _DC = "dc AS (SELECT DISTINCT ON (change_id) *, lower(trim(op)) AS op_norm FROM topology_changes)"
 
 DEDUP_CHANGE_STREAM_SQL = f"""WITH {_DC}
-SELECT change_id, op_norm AS op, node_id, from_id, to_id, event_ts, received_ts FROM dc
+SELECT change_id, op_norm AS op, node_id, from_id, to_id, event_ts AT TIME ZONE 'UTC' AS event_ts,
+       received_ts AT TIME ZONE 'UTC' AS received_ts FROM dc
 WHERE op_norm IN ('node_upsert', 'node_delete', 'edge_add', 'edge_remove')
   AND NOT (op_norm IN ('node_upsert', 'node_delete') AND node_id IS NULL)
   AND NOT (op_norm = 'node_upsert' AND node IS NULL)
   AND NOT (op_norm IN ('edge_add', 'edge_remove') AND (from_id IS NULL OR to_id IS NULL))"""
 
 CHANGE_COUNTS_BY_HOUR_SQL = f"""WITH {_DC}
-SELECT time_bucket(INTERVAL 1 HOUR, event_ts) AS window_start,
+SELECT time_bucket(INTERVAL 1 HOUR, event_ts) AT TIME ZONE 'UTC' AS window_start,
        CASE WHEN op_norm IN ('node_upsert', 'node_delete', 'edge_add', 'edge_remove') THEN op_norm ELSE 'invalid' END AS op,
        count(*) AS changes
 FROM dc GROUP BY ALL"""
@@ -307,7 +308,7 @@ b AS (SELECT id, stored_value, coalesce(valuable_data, false) AS valuable_data F
                valuable_data ASC NULLS LAST) AS rn FROM baseline_snapshot WHERE kind = 'node' AND id IS NOT NULL) WHERE rn = 1),
 u AS (SELECT * FROM dc WHERE op_norm = 'node_upsert' AND node IS NOT NULL AND node_id IS NOT NULL
         AND coalesce(node.valuable_data, false) AND node_id NOT IN (SELECT id FROM b))
-SELECT u.change_id, u.node_id, u.event_ts, count(*) AS n_flagged_matches
+SELECT u.change_id, u.node_id, u.event_ts AT TIME ZONE 'UTC' AS event_ts, count(*) AS n_flagged_matches
 FROM u JOIN b ON b.valuable_data AND NOT isnan(b.stored_value) AND NOT isinf(b.stored_value)
   AND NOT isnan(u.node.stored_value) AND NOT isinf(u.node.stored_value)
   AND 1e0 - abs(b.stored_value - u.node.stored_value) > 999e-3
