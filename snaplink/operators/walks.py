@@ -363,7 +363,7 @@ def merge_visits(visits: DataFrame, keep: list[str] | None = None, by: list[str]
     """One row per ``(step, id)`` (within each ``by`` group): ``walkers`` there, ``first_walker``,
     and the ``keep`` columns, which agree among walkers that met."""
     aggs = [F.count(F.lit(1)).alias("walkers"), F.min("walker").alias("first_walker")]
-    aggs += [F.first(c, ignorenulls=False).alias(c) for c in (keep or [])]
+    aggs += [F.min(c).alias(c) for c in (keep or [])]
     return visits.groupBy(*(by or []), "step", "id").agg(*aggs)
 
 
