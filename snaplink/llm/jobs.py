@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplink.llm import bpe, quality_classifier, quality_rules, token_files
+from snaplink.llm import bpe, near_duplicates, quality_classifier, quality_rules, token_files
 from snaplink.plans.tables import table_path
 from snaplink.session import work_dir
 
@@ -58,3 +58,10 @@ def bpe_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2(bpe.decode_ids("ids", path), 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents that share at least 85 % of their shingles and keep the first of each group."""
+    groups = near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"), percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id",
+                         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
