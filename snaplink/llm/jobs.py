@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplink.llm import bpe, near_duplicates, quality_classifier, quality_rules, token_files
+from snaplink.llm import bpe, line_dedup, near_duplicates, quality_classifier, quality_rules, source_mixing, token_files
 from snaplink.plans.tables import table_path
 from snaplink.session import work_dir
 
 VOCABULARY = "byte_bpe_50k.json"
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,3 +66,15 @@ def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"), percent=85)
     return groups.select("doc_id", "n_shingles", "component_id",
                          F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def line_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that earlier documents have."""
+    return line_dedup.drop_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"), min_words=50)
+
+
+def source_mixing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix all documents with source weights 5, 2, 1 in turn and report how much of each is taken."""
+    plan = source_mixing.plan_mix(_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
+    taken = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, span: n + span["n_words"])
+    return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
