@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplink.llm import bpe, line_dedup, near_duplicates, quality_classifier, quality_rules, source_mixing, token_files
+from snaplink.llm import bpe, line_dedup, near_duplicates, quality_classifier, quality_rules, source_mixing, token_files, url_rules
 from snaplink.plans.tables import table_path
 from snaplink.session import work_dir
 
 VOCABULARY = "byte_bpe_50k.json"
 SOURCE_WEIGHTS = (5, 2, 1)
+LISTED_URLS = (
+    url_rules.ListedRule("allow", "com"),
+    url_rules.ListedRule("block", "example.com", "/en/"),
+    url_rules.ListedRule("allow", "www.example.com", "/en/"),
+    url_rules.ListedRule("block", "net", "/es/"),
+    url_rules.ListedRule("block", "net", "/fr/"),
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,3 +85,9 @@ def source_mixing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = source_mixing.plan_mix(_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
     taken = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, span: n + span["n_words"])
     return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+
+def url_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every page's URL by the listed rules, and by rules mined from their verdicts where none fits."""
+    judged = url_rules.judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), LISTED_URLS)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
