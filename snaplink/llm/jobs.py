@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplink.llm import bpe, line_dedup, near_duplicates, quality_classifier, quality_rules, source_mixing, token_files, url_rules
+from snaplink.llm import (
+    bpe, language_model, line_dedup, near_duplicates, quality_classifier, quality_rules, source_mixing, token_files, url_rules,
+)
 from snaplink.plans.tables import table_path
 from snaplink.session import work_dir
 
@@ -91,3 +93,9 @@ def url_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every page's URL by the listed rules, and by rules mined from their verdicts where none fits."""
     judged = url_rules.judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), LISTED_URLS)
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def language_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a language model and a word-frequency model learned from six sevenths of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "text")
+    return language_model.score_corpus(docs, docs.where("NOT held_out"))

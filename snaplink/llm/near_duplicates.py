@@ -11,7 +11,8 @@
 4. The links' connected groups are the result.
 
 No partner is left out: a pair is missed only if no table brings its texts together,
-even through others, which for a similarity of 0.85 happens less than 3 times in 1,000.
+even through others.  That happens to less than 1 pair in 1,000 at a similarity of
+0.85 and to less than 1 in 100 at 0.8.
 Work on a group of different texts that are all much alike grows with the square of their number.
 """
 
@@ -28,7 +29,7 @@ from snaplink.llm.groups import connected_groups, written
 from snaplink.llm.words import Words, gram_hashes, mix, word_chunks
 
 WORDS_PER_SHINGLE = 5
-KEYS, HASHES = 14, 6  # keys in each of the two collections, MinHash values in a key
+KEYS, HASHES = 14, 5  # keys in each of the two collections, MinHash values in a key
 BLOCK_TEXTS, BLOCK_SHINGLES = 512, 500_000  # sizes at which a group is cut into blocks
 SET_BITS = np.uint64(48)
 _FACTORS = mix(np.arange(1, 2 * KEYS * HASHES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
