@@ -22,30 +22,30 @@ def cut(text: str) -> list[str]:
     return text.split(" ")
 
 
-class _Known(dict):
-    """Ids of pieces that follow a space, computed when first asked for."""
+class Remembered(dict):
+    """Results of ``compute`` for strings, computed when first asked for.
 
-    def __init__(self, encode: Callable[[str], bytes], limit: int, longest: int) -> None:
+    At most ``limit`` strings of up to ``longest`` characters are kept, the first that were
+    seen, which include nearly all common ones; others are computed each time.
+    """
+
+    def __init__(self, compute: Callable[[str], bytes], limit: int, longest: int = 40) -> None:
         super().__init__()
-        self.encode, self.limit, self.longest = encode, limit, longest
+        self.compute, self.limit, self.longest = compute, limit, longest
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.encode(" " + piece)
-        if len(self) < self.limit and len(piece) <= self.longest:
-            self[piece] = ids
-        return ids
+    def __missing__(self, key: str) -> bytes:
+        value = self.compute(key)
+        if len(self) < self.limit and len(key) <= self.longest:
+            self[key] = value
+        return value
 
 
 class PieceCache:
-    """Encodes texts through ``encode``, which returns the ids of a piece as bytes.
-
-    At most ``limit`` pieces of up to ``longest`` characters are kept, the first
-    that were seen, which include nearly all common ones; others are encoded each time.
-    """
+    """Encodes texts through ``encode``, which returns the ids of a piece as bytes, and remembers common pieces."""
 
-    def __init__(self, encode: Callable[[str], bytes], limit: int = 800_000, longest: int = 40) -> None:
+    def __init__(self, encode: Callable[[str], bytes], limit: int = 800_000) -> None:
         self.encode = encode
-        self.known = _Known(encode, limit, longest)
+        self.known = Remembered(lambda piece: encode(" " + piece), limit)
 
     def __call__(self, text: str) -> bytes:
         head, *rest = cut(text)

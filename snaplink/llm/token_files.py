@@ -21,6 +21,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import accumulate
 from struct import pack
 
@@ -31,10 +32,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplink.llm.pieces import PieceCache
+from snaplink.llm.bpe import WORDS, byte_letters
+from snaplink.llm.pieces import PieceCache, Remembered
 
 NO_ID = np.iinfo(np.int64).min
 BATCH_TEXTS = 256
+SPECIAL_WAYS = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "byte_fallback", "ignore_merges")
+LAST_LATIN = "\u0250"
 
 
 @dataclass(frozen=True)
@@ -62,16 +66,48 @@ def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return (fs.LocalFileSystem(), folder) if folder.startswith("/") else fs.FileSystem.from_uri(folder)
 
 
+@lru_cache(1)
 def _tokenizer_cache(path: str, width: int) -> PieceCache:
-    from tokenizers import Tokenizer
+    """Encoder of texts by the tokenizers library; a worker keeps it from task to task.
+
+    Where the file's pre-tokenizer is plain byte-level splitting, new words in Latin letters go
+    straight to the library's model.  All else, such as special tokens, takes the library's whole way.
+    """
+    from tokenizers import Tokenizer, models
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     kind = {2: "H", 4: "I"}[width]
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    split = spec["pre_tokenizer"] or {}
+    model = spec["model"]
+    plain = (
+        model["type"] == "BPE" and not any(model.get(k) for k in SPECIAL_WAYS)
+        and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
+        and not spec["normalizer"] and not spec["post_processor"]
+    )
+    special = [t["content"] for t in spec["added_tokens"]]
+    letters = {b: c for c, b in byte_letters().items()}
+    if plain:  # the library's own cache of words costs more than it saves behind this one
+        merges = [tuple(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+        tokenizer.model = models.BPE(model["vocab"], merges, cache_capacity=0)
+    tokenize = tokenizer.model.tokenize
+
+    def encode_word(word: str) -> bytes:
+        ids = [t.id for t in tokenize(word.encode().decode("latin-1").translate(letters))]
+        return pack(f"<{len(ids)}{kind}", *ids)
+
+    words = Remembered(encode_word, 100_000)
 
     def encode(piece: str) -> bytes:
+        if plain and piece[:1] == " " and (piece.isascii() or max(piece) < LAST_LATIN):
+            if piece[1:].isalpha():  # a single word
+                return encode_word(piece)
+            if not any(s in piece for s in special):
+                return b"".join(map(words.__getitem__, WORDS.findall(piece)))
         ids = tokenizer.encode(piece, add_special_tokens=False).ids
         return pack(f"<{len(ids)}{kind}", *ids)
 
