@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplink.llm.groups import connected_groups, written
@@ -115,7 +115,7 @@ def set_sketch(text: Column | str) -> Column:
 
 
 def _candidate_links(classes: DataFrame) -> DataFrame:
-    """Links (a, b) from each class to the first class of every table it shares with others.
+    """Links (a, b) that connect all classes which meet in a table, through the table's first class.
 
     Keys that only one class has can't meet anything, so they join no table.
     """
@@ -131,8 +131,10 @@ def _candidate_links(classes: DataFrame) -> DataFrame:
         .select("set_id", F.xxhash64("x", "y").alias("table"))
     )
     firsts = tables.groupBy("table").agg(F.min("set_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return tables.join(firsts, "table").where("set_id != first").select(
-        F.col("set_id").alias("a"), F.col("first").alias("b")).distinct()
+    links = tables.join(firsts, "table").where("set_id != first").select("set_id", "first").distinct()
+    # A class and all its firsts connect as well through the least of these, with far fewer different links.
+    least = links.withColumn("b", F.min("first").over(Window.partitionBy("set_id")))
+    return least.select(F.col("set_id").alias("a"), "b").union(least.select("first", "b")).where("a != b").distinct()
 
 
 def linked_sets(values: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
