@@ -159,10 +159,14 @@ def decode_ids(ids: Column | str, vocabulary: str) -> Column:
         codec = _codec(vocabulary)[0]
         return pa.array([codec.decode(x) for x in _id_lists(lists)], pa.string())
 
-    return decode(ids)
+    # The plain expression in between keeps Spark from computing ids anew inside this call.
+    return decode(F.coalesce(ids, F.array().cast("array<int>")))
 
 
 def _id_lists(lists: pa.Array) -> Iterator[list[int]]:
-    for i in range(0, len(lists), 64):
-        for x in lists.slice(i, 64).to_pylist():
-            yield x or []
+    """Each row's ids as a Python list; converting the flat values is far faster than the rows."""
+    lists = lists.fill_null([]) if lists.null_count else lists
+    ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]).astype(int)
+    values = lists.flatten().to_numpy()
+    for low, high in zip(ends[:-1], ends[1:]):
+        yield values[low:high].tolist()
