@@ -145,4 +145,5 @@ def likeness(left: Column | str, right: Column | str) -> Column:
         values = likeness_of(x.fill_null(EMPTY).to_pylist(), y.fill_null(EMPTY).to_pylist())
         return pa.array(values, pa.float64(), mask=missing)
 
-    return compared(left, right)
+    # The plain expressions in between keep Spark from computing fingerprints anew inside this call.
+    return compared(F.concat(left, F.lit("")), F.concat(right, F.lit("")))
