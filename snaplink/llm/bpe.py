@@ -91,18 +91,16 @@ class BytePairCodec:
                 j += 1
 
     def _encode_word(self, word: bytes) -> tuple[int, ...]:
-        last: list[tuple[int, int] | None] = [None] * (len(word) + 1)  # token and length, for every prefix
+        n, follows = len(word), self.can_follow
+        last, size_of = [-1] * (n + 1), [0] * (n + 1)  # for every prefix its last token, and that token's length
         for end, (token, size) in self.endings.iter(word.decode("latin-1")):
             end += 1
-            if last[end] is None:
-                before = last[end - size]
-                if end == size or before is not None and self.can_follow(before[0], token):
-                    last[end] = (token, size)
-        ids, at = [], len(word)
+            if last[end] < 0 and (size == end or follows(last[end - size], token)):
+                last[end], size_of[end] = token, size
+        ids, at = [], n
         while at:
-            token, size = last[at]
-            ids.append(token)
-            at -= size
+            ids.append(last[at])
+            at -= size_of[at]
         return tuple(ids[::-1])
 
     def _parts(self, text: str) -> Iterator[tuple[int, ...]]:
@@ -125,7 +123,7 @@ class BytePairCodec:
 @lru_cache(1)
 def _codec(path: str) -> tuple[BytePairCodec, PieceCache]:
     codec = BytePairCodec(path)
-    return codec, PieceCache(lambda piece: np.array(codec.encode(piece), "<i4").tobytes())
+    return codec, PieceCache(lambda piece: np.array(codec.encode(piece), "<i4").tobytes(), limit=600_000)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -133,6 +131,22 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _encode_all(texts: pa.Array, cache: PieceCache) -> pa.Array:
+    coded = []
+    for at in range(0, len(texts), 256):
+        coded += [cache(t or "") for t in texts.slice(at, 256).to_pylist()]
+    ends = np.cumsum([0, *map(len, coded)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(coded), "<i4")))
+
+
+def _decode_all(lists: pa.Array, codec: BytePairCodec) -> pa.Array:
+    """Texts of lists of ids; taking the flat values apart is far faster than converting row by row."""
+    lists = lists.fill_null([]) if lists.null_count else lists
+    ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]).astype(int)
+    values = lists.flatten().to_numpy()
+    return pa.array([codec.decode(values[low:high].tolist()) for low, high in zip(ends[:-1], ends[1:])], pa.string())
+
+
 def encode_text(text: Column | str, vocabulary: str) -> Column:
     """Token ids of a text column as an array; NULL encodes as an empty text.
 
@@ -141,12 +155,7 @@ def encode_text(text: Column | str, vocabulary: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        cache = _codec(vocabulary)[1]
-        coded = []
-        for at in range(0, len(texts), 256):
-            coded += [cache(t or "") for t in texts.slice(at, 256).to_pylist()]
-        ends = np.cumsum([0, *map(len, coded)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(coded), "<i4")))
+        return _encode_all(texts, _codec(vocabulary)[1])
 
     return encode(text)
 
@@ -156,17 +165,21 @@ def decode_ids(ids: Column | str, vocabulary: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        codec = _codec(vocabulary)[0]
-        return pa.array([codec.decode(x) for x in _id_lists(lists)], pa.string())
+        return _decode_all(lists, _codec(vocabulary)[0])
 
-    # The plain expression in between keeps Spark from computing ids anew inside this call.
-    return decode(F.coalesce(ids, F.array().cast("array<int>")))
+    return decode(ids)
 
 
-def _id_lists(lists: pa.Array) -> Iterator[list[int]]:
-    """Each row's ids as a Python list; converting the flat values is far faster than the rows."""
-    lists = lists.fill_null([]) if lists.null_count else lists
-    ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]).astype(int)
-    values = lists.flatten().to_numpy()
-    for low, high in zip(ends[:-1], ends[1:]):
-        yield values[low:high].tolist()
+def round_trip(text: Column | str, vocabulary: str) -> Column:
+    """A struct of a text's ``ids`` and of ``decoded``, the text made from them, for checks of a vocabulary.
+
+    One call does both, so a worker loads the vocabulary once.
+    """
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        codec, cache = _codec(vocabulary)
+        ids = _encode_all(texts, cache)
+        return pa.StructArray.from_arrays([ids, _decode_all(ids, codec)], ["ids", "decoded"])
+
+    return there_and_back(text)

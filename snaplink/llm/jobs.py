@@ -60,13 +60,13 @@ def token_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, with digests of its ids and of the decoded text."""
-    path = bpe.tokenizer_path(VOCABULARY)
-    coded = _table(spark, data_dir, "documents").select("doc_id", bpe.encode_text("text", path).alias("ids"))
+    coded = _table(spark, data_dir, "documents").select(
+        "doc_id", bpe.round_trip("text", bpe.tokenizer_path(VOCABULARY)).alias("coded")).select("doc_id", "coded.*")
     return coded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode_ids("ids", path), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
