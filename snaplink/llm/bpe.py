@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import ahocorasick
 import numpy as np
@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from snaplink.llm.pieces import PieceCache
+from snaplink.llm.pieces import PieceCache, Remembered
 
 # The words that merges never cross, as byte-level tokenizers of this family define them.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -56,9 +56,9 @@ class BytePairCodec:
             if i not in self.special.values():
                 self.endings.add_word(self.bytes_of[i].decode("latin-1"), (i, len(self.bytes_of[i])))
         self.endings.make_automaton()
-        self.special_cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
+        self.special_cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.can_follow = lru_cache(1 << 18)(self._can_follow)
-        self.encode_word = lru_cache(1 << 16)(self._encode_word)
+        self.words = Remembered(self._encode_word, 100_000)
         self.edges = lru_cache(1 << 17)(self._edges)
 
     def _edges(self, token: int, side: int) -> list[tuple[int, int]]:
@@ -90,7 +90,8 @@ class BytePairCodec:
             else:
                 j += 1
 
-    def _encode_word(self, word: bytes) -> tuple[int, ...]:
+    def _encode_word(self, text: str) -> bytes:
+        word = text.encode()
         n, follows = len(word), self.can_follow
         last, size_of = [-1] * (n + 1), [0] * (n + 1)  # for every prefix its last token, and that token's length
         for end, (token, size) in self.endings.iter(word.decode("latin-1")):
@@ -101,19 +102,19 @@ class BytePairCodec:
         while at:
             ids.append(last[at])
             at -= size_of[at]
-        return tuple(ids[::-1])
+        return pack(f"<{len(ids)}i", *ids[::-1])
 
-    def _parts(self, text: str) -> Iterator[tuple[int, ...]]:
-        for part in self.special_cut.split(text) if self.special_cut else (text,):
-            if part in self.special:
-                yield (self.special[part],)
-            else:
-                for word in WORDS.findall(part):
-                    yield self.encode_word(word.encode())
+    def encode_packed(self, text: str) -> bytes:
+        """The ids of a text as little-endian 32-bit integers; special tokens written in it get their own ids."""
+        if not any(token in text for token in self.special):
+            return b"".join(map(self.words.__getitem__, WORDS.findall(text)))
+        return b"".join(
+            pack("<i", self.special[part]) if part in self.special else self.encode_packed(part)
+            for part in self.special_cut.split(text))
 
     def encode(self, text: str) -> list[int]:
-        """The ids of a text; special tokens written in it get their own ids."""
-        return [i for ids in self._parts(text) for i in ids]
+        """The ids of a text."""
+        return np.frombuffer(self.encode_packed(text), "<i4").tolist()
 
     def decode(self, ids: list[int]) -> str:
         """The text of a list of ids, special tokens included; bytes that form no character become U+FFFD."""
@@ -123,7 +124,7 @@ class BytePairCodec:
 @lru_cache(1)
 def _codec(path: str) -> tuple[BytePairCodec, PieceCache]:
     codec = BytePairCodec(path)
-    return codec, PieceCache(lambda piece: np.array(codec.encode(piece), "<i4").tobytes(), limit=600_000)
+    return codec, PieceCache(codec.encode_packed, limit=600_000)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
