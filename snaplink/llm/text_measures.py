@@ -105,8 +105,8 @@ def measure_chunk(w: Words) -> np.ndarray:
     breaks = np.flatnonzero(w.data == ord("\n"))
     starts = np.unique(np.concatenate([w.offsets[:-1], breaks + 1]))
     starts = starts[starts < len(w.data)]
-    ends = np.append(starts[1:], len(w.data))
-    ends = ends - (w.data[ends - 1] == ord("\n")) if len(ends) else ends
+    ends = np.append(starts[1:], len(w.data))[: len(starts)]
+    ends = ends - (w.data[ends - 1] == ord("\n"))
     worded = np.searchsorted(w.starts, ends) > np.searchsorted(w.starts, starts)
     starts, ends = starts[worded], ends[worded]
     text = np.searchsorted(w.offsets, starts, "right") - 1
