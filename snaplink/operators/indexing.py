@@ -61,6 +61,10 @@ def dense_index(
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     if size_col:
         offsets = offsets.withColumn(size_col, F.sum("_n").over(Window.partitionBy(*group_cols)))
-    joined = local.join(offsets, [*group_cols, "_slice"])
+    same = F.col("l._slice") == F.col("o._slice")
+    for c in group_cols:  # a NULL key is a group like any other
+        same &= F.col(f"l.{c}").eqNullSafe(F.col(f"o.{c}"))
+    extra = ["_offset", *([size_col] if size_col else [])]
+    joined = local.alias("l").join(offsets.alias("o"), same).select("l.*", *[f"o.{c}" for c in extra])
     out = joined.withColumn(idx_col, (F.col("_local") + F.col("_offset")).cast("bigint"))
-    return out.drop("_slice", "_local", "_n", "_offset")
+    return out.drop("_slice", "_local", "_offset")

@@ -19,8 +19,9 @@ from snaplink.functions.draws import MATCH, draw
 from snaplink.functions.similarity import is_finite, value_similarity
 from snaplink.operators.indexing import dense_index
 
-# Bucket numbers are clamped so that floor() of a huge value cannot overflow a BIGINT.
-_BUCKET_LIMIT = float(2**40)
+# Bucket numbers are clamped so that floor() of a huge value cannot overflow a BIGINT.  Up to this
+# limit a double still tells neighbouring buckets apart.
+_BUCKET_LIMIT = float(2**52)
 # Buckets are 1 % wider than the match band, so rounding cannot push a match two buckets away.
 _BUCKET_SLACK = 1.01
 
@@ -82,7 +83,7 @@ def candidate_pair_estimate(left: DataFrame, right: DataFrame, threshold: float,
     rh = right.where(is_finite(F.col(right_value))).groupBy(_bucket(F.col(right_value), width).alias("_b0")).agg(
         F.count(F.lit(1)).alias("_r"))
     rh = rh.withColumn("_b", F.explode(F.array(F.col("_b0") - 1, F.col("_b0"), F.col("_b0") + 1)))
-    est = lh.join(rh, "_b").agg(F.sum(F.col("_l") * F.col("_r"))).first()[0]
+    est = lh.join(rh, "_b").agg(F.sum(F.col("_l").cast("double") * F.col("_r"))).first()[0]
     return int(est or 0)
 
 
@@ -187,12 +188,3 @@ def link_visits(
     picked = picked.join(attrs, "id", "left")
     marked = mark_known_flagged(picked, baseline_vertices.where(F.col("valuable_data")))
     return classify_links(marked)
-
-
-def count_outcomes(df: DataFrame, outcome_col: str = "outcome", *aggs) -> DataFrame:
-    """One row per outcome, all four present, with ``visits`` = rows; zeros when none."""
-    spark = df.sparkSession
-    names = spark.createDataFrame([(o,) for o in OUTCOMES], "outcome string")
-    counted = df.groupBy(F.col(outcome_col).alias("outcome")).agg(F.count(F.lit(1)).alias("visits"), *aggs)
-    out = names.join(counted, "outcome", "left")
-    return out.fillna(0)

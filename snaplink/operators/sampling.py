@@ -63,9 +63,9 @@ def sample_origins(vertex_df: DataFrame, runs: DataFrame, tag: str = ORIGIN) ->
     vertices ordered by id, as ``(run, walker, id)`` plus the run's columns."""
     total = vertex_df.count()
     ordered = dense_index(vertex_df.select("id").withColumn("_all", F.lit(0)), ["_all"], ["id"], largest=total)
-    walkers = runs.withColumn(
-        "walker", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("walkers").cast("bigint")))
-    ).where(F.col("walker") >= 1)
+    count = F.col("walkers").cast("bigint")  # a sequence from 1 to 0 would count down
+    numbers = F.when(count >= 1, F.sequence(F.lit(1).cast("bigint"), F.greatest(count, F.lit(1).cast("bigint"))))
+    walkers = runs.withColumn("walker", F.explode(numbers))
     if total == 0:
         return walkers.withColumn("id", F.lit(None).cast("bigint")).limit(0)
     walkers = walkers.withColumn("_idx", draw(F.col("seed"), tag, F.col("walker"), F.lit(0)) % F.lit(total))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplink.functions.changes import EDGE_OPS, NODE_OPS, VALID_OPS
@@ -19,7 +19,12 @@ from snaplink.session import work_dir
 from snaplink.sources import sinks
 from snaplink.sources.components import read_components, to_component_rows
 
-AS_OF = datetime.datetime(2026, 6, 4, 0, 0, 0)
+AS_OF = datetime.datetime(2026, 6, 4, tzinfo=datetime.timezone.utc)
+
+
+def utc_day(timestamp: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86400).cast("int"))
 
 
 def _dc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +150,7 @@ def audit_after_changes_job(spark: SparkSession, data_dir: str, out_dir: str | N
 def late_change_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _dc(spark, data_dir)
     delay = F.unix_micros("received_ts") - F.unix_micros("event_ts")
-    return c.groupBy("sensor", F.to_date("received_ts").alias("day")).agg(
+    return c.groupBy("sensor", utc_day("received_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("changes"),
         F.count_if(delay > F.lit(3600 * 1_000_000)).cast("bigint").alias("late"),
         F.floor(F.max(delay) / F.lit(1_000_000)).cast("bigint").alias("max_delay_seconds"),
@@ -276,7 +281,7 @@ def approx_distinct_changed_nodes_job(spark: SparkSession, data_dir: str) -> Dat
     edge = c.where(F.col("op_norm").isin(*EDGE_OPS))
     ends = edge.select("event_ts", F.explode(F.array("from_id", "to_id")).alias("n")).where(F.col("n").isNotNull())
     touched = node.unionByName(ends)
-    return touched.groupBy(F.to_date("event_ts").alias("day")).agg(
+    return touched.groupBy(utc_day("event_ts").alias("day")).agg(
         F.approx_count_distinct("n", rsd=0.005).alias("nodes")
     )
 

@@ -45,17 +45,17 @@ def _stack(parts: list[DataFrame]) -> DataFrame:
 # ---------------------------------------------------------------- scans and validation
 
 
-def read_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current snapshot's raw rows through the fixed-schema reader."""
-    return read_components(spark, tables.table_path(data_dir, "current_snapshot"), skip_corrupt=True).select(
+def read_components_job(spark: SparkSession, data_dir: str, skip_corrupt: bool = False) -> DataFrame:
+    """The current snapshot's raw rows through the fixed-schema reader; unreadable files fail unless skipped."""
+    return read_components(spark, tables.table_path(data_dir, "current_snapshot"), skip_corrupt=skip_corrupt).select(
         "kind", "id", "stored_value", "valuable_data", "from_id", "to_id"
     )
 
 
 def read_components_json_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the current snapshot as JSON Lines over several files, then read it back."""
+    """Export the current snapshot as JSON Lines, a file for each input partition, then read it back."""
     out_dir = out_dir or work_dir(spark, "components-json")
-    write_components_json(tables.current(spark, data_dir), out_dir, files=4)
+    write_components_json(tables.current(spark, data_dir), out_dir)
     return read_components_json(spark, out_dir).select("kind", "id", "stored_value", "valuable_data", "from_id", "to_id")
 
 
@@ -620,8 +620,9 @@ def quarantine_components(spark: SparkSession, snapshots: list[tuple[str, DataFr
     labelled.where(F.col("reason") == "ok").drop("reason").write.mode("errorifexists").partitionBy("snapshot").parquet(
         f"{out_dir}/good"
     )
-    q = spark.read.parquet(f"{out_dir}/quarantine").groupBy("snapshot", "reason").agg(F.count(F.lit(1)).alias("rows"))
-    g = spark.read.parquet(f"{out_dir}/good").groupBy("snapshot").agg(F.count(F.lit(1)).alias("rows"))
+    schema = labelled.schema  # a folder without rows has no files to take it from
+    q = spark.read.schema(schema).parquet(f"{out_dir}/quarantine").groupBy("snapshot", "reason").agg(F.count(F.lit(1)).alias("rows"))
+    g = spark.read.schema(schema).parquet(f"{out_dir}/good").groupBy("snapshot").agg(F.count(F.lit(1)).alias("rows"))
     return q.unionByName(g.select("snapshot", F.lit("ok").alias("reason"), "rows"))
 
 

@@ -32,11 +32,12 @@ def read_components_json(spark: SparkSession, path: str, skip_corrupt: bool = Fa
     """Scan a snapshot exported as JSON Lines (one object per row) with the fixed schema.
 
     Non-finite doubles written as the JSON strings ``"NaN"``, ``"Infinity"``
-    and ``"-Infinity"`` come back as those doubles.
+    and ``"-Infinity"`` come back as those doubles.  A broken line raises an error.
     """
     reader = (
         spark.read.schema(COMPONENT_SCHEMA)
         .option("allowNonNumericNumbers", "true")
+        .option("mode", "FAILFAST")
         .option("ignoreCorruptFiles", str(bool(skip_corrupt)).lower())
     )
     raw = reader.json(path)

@@ -142,6 +142,8 @@ def change_counts_by_hour(spark: SparkSession, source: str, out_dir: str, checkp
 
     q = counts.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     q.trigger(availableNow=True).start().awaitTermination()
+    if not sinks.has_version(spark, table):  # an empty feed has no batch
+        return spark.createDataFrame([], counts.schema)
     return sinks.read_versioned(spark, table).drop("key")
 
 
