@@ -38,7 +38,7 @@ from snaplink.llm.pieces import PieceCache, Remembered
 NO_ID = np.iinfo(np.int64).min
 BATCH_TEXTS = 256
 SPECIAL_WAYS = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "byte_fallback", "ignore_merges")
-LAST_LATIN = "\u0250"
+LATIN = re.compile(r"[\x00-\u024f]*").fullmatch
 
 
 @dataclass(frozen=True)
@@ -96,16 +96,21 @@ def _tokenizer_cache(path: str, width: int) -> PieceCache:
         tokenizer.model = models.BPE(model["vocab"], merges, cache_capacity=0)
     tokenize = tokenizer.model.tokenize
 
-    def encode_word(word: str) -> bytes:
-        ids = [t.id for t in tokenize(word.encode().decode("latin-1").translate(letters))]
+    space = letters[ord(" ")]
+
+    def encode_letters(word: str) -> bytes:
+        ids = [t.id for t in tokenize(word)]
         return pack(f"<{len(ids)}{kind}", *ids)
 
+    def encode_word(word: str) -> bytes:
+        return encode_letters(word.encode().decode("latin-1").translate(letters))
+
     words = Remembered(encode_word, 100_000)
 
     def encode(piece: str) -> bytes:
-        if plain and piece[:1] == " " and (piece.isascii() or max(piece) < LAST_LATIN):
-            if piece[1:].isalpha():  # a single word
-                return encode_word(piece)
+        if plain and piece[:1] == " " and LATIN(piece):
+            if piece[1:].isalpha():  # a single word; ASCII letters stand for themselves
+                return encode_letters(space + piece[1:]) if piece.isascii() else encode_word(piece)
             if not any(s in piece for s in special):
                 return b"".join(map(words.__getitem__, WORDS.findall(piece)))
         ids = tokenizer.encode(piece, add_special_tokens=False).ids
