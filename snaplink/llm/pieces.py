@@ -43,7 +43,7 @@ class Remembered(dict):
 class PieceCache:
     """Encodes texts through ``encode``, which returns the ids of a piece as bytes, and remembers common pieces."""
 
-    def __init__(self, encode: Callable[[str], bytes], limit: int = 800_000) -> None:
+    def __init__(self, encode: Callable[[str], bytes], limit: int = 1_600_000) -> None:
         self.encode = encode
         self.known = Remembered(lambda piece: encode(" " + piece), limit)
 
