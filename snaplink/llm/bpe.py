@@ -124,7 +124,7 @@ class BytePairCodec:
 @lru_cache(1)
 def _codec(path: str) -> tuple[BytePairCodec, PieceCache]:
     codec = BytePairCodec(path)
-    return codec, PieceCache(codec.encode_packed, limit=600_000)
+    return codec, PieceCache(codec.encode_packed, limit=1_200_000)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
