@@ -1,8 +1,10 @@
-"""URL filter: a list of rules first, then association rules mined from what the list decides.
+"""URL filter: a list of rules first, then association rules mined from all pages.
 
 The list judges hosts with their subdomains by path; its verdicts label the URLs
 that it covers.  FP-growth finds the combinations of host and path tokens that the
-labels go with, and those with enough support and confidence judge the URLs that no listed rule fits.
+labels go with.  Their confidence counts all pages, those without a label too: a token that
+ordinary pages have as well says nothing, even if the list only ever blocks it.  Combinations
+with enough support and confidence judge the URLs that no listed rule fits.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snaplink.llm.groups import written
+
 VERDICT = "verdict="
 
 
@@ -54,20 +58,25 @@ def _contained(rules: DataFrame, sets: DataFrame) -> DataFrame:
     return found.where(F.size(F.array_except("tokens", "held")) == 0)
 
 
-def mine_url_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
+def mine_url_rules(pages: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
     """Token combinations that go with a verdict: ``tokens, verdict, confidence, support``.
 
-    ``labelled`` has ``tokens`` and ``verdict``.  A rule is left out if part of its tokens alone
-    points to the same verdict with no less confidence.
+    ``pages`` has ``tokens`` and ``verdict``, NULL where the list decides nothing.  Support is a
+    share of the pages with a verdict, confidence one of all pages that hold the tokens.  A rule is left out if
+    part of its tokens alone points to the same verdict with no less confidence.
     """
-    items = labelled.select(F.concat("tokens", F.array(F.concat(F.lit(VERDICT), "verdict"))).alias("items"))
+    items = pages.where("verdict IS NOT NULL").select(F.concat("tokens", F.array(F.concat(F.lit(VERDICT), "verdict"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
-    rules = (
+    likely = (
         model.associationRules
         .where(F.col("consequent")[0].startswith(VERDICT))
-        .select(F.sort_array("antecedent").alias("tokens"), F.substring(F.col("consequent")[0], len(VERDICT) + 1, 99).alias("verdict"),
-                "confidence", "support")
+        .select(F.sort_array("antecedent").alias("tokens"), F.substring(F.col("consequent")[0], len(VERDICT) + 1, 99).alias("verdict"), "support")
     )
+    sets = pages.groupBy(F.col("tokens").alias("held"), F.col("verdict").alias("of")).agg(F.count("*").alias("n"))
+    agreed = F.sum(F.when(F.col("of") == F.col("verdict"), F.col("n")).otherwise(0))
+    rules = written(
+        _contained(likely, sets).groupBy("tokens", "verdict").agg((agreed / F.sum("n")).alias("confidence"), F.first("support").alias("support"))
+        .where(F.col("confidence") >= min_confidence), "url-rules")
     wide = rules.select(F.col("tokens").alias("held"), F.col("verdict").alias("of"), F.col("confidence").alias("reached"))
     needless = _contained(rules, wide).where(
         "size(tokens) < size(held) AND verdict = of AND confidence >= reached").select(
@@ -94,8 +103,7 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], url: str = "url",
         "_listed": F.coalesce(*[F.when(hit, F.lit(r.verdict)) for r, hit in zip(order, hits)], none),
         "_tokens": url_tokens(F.col("host"), F.col("path")),
     })
-    labelled = judged.where("_listed IS NOT NULL").select(F.col("_tokens").alias("tokens"), F.col("_listed").alias("verdict"))
-    rules = mine_url_rules(labelled, min_support, min_confidence)
+    rules = mine_url_rules(judged.select(F.col("_tokens").alias("tokens"), F.col("_listed").alias("verdict")), min_support, min_confidence)
     open_sets = judged.where("_listed IS NULL").select(F.col("_tokens").alias("held")).distinct()
     mined = _contained(rules, open_sets).groupBy("held").agg(
         F.max(F.struct("confidence", "verdict")).alias("best")).select(F.col("held").alias("_tokens"), F.col("best.verdict").alias("_mined"))

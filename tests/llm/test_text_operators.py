@@ -161,6 +161,7 @@ def test_common_subsequence_matches_table():
 def test_url_rules(spark):
     urls = ["http://A.shop.example.org/x/1?q#f", "no scheme", None, "https://example.net", "ftp://sub.example.net/b/c"] + [
         f"http://{h}.example.{t}/{p}/{i}" for i, (h, t, p) in enumerate((h, t, p) for h in "ab" for t in ("net", "org") for p in ("x", "y"))] * 5
+    urls += [f"http://{h}.example.net/{p}/{i}" for i in range(50) for h in "ab" for p in ("x", "y")]  # unlisted pages are few
     listed = [url_rules.ListedRule("allow", "net"), url_rules.ListedRule("block", "example.net", "/x/")]
     found = url_rules.judge_urls(spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "id int, url string"), listed).orderBy("id").collect()
     assert [(r["host"], r["path"]) for r in found[:5]] == [
@@ -171,6 +172,14 @@ def test_url_rules(spark):
         assert (r["rule"] is None) == (".org" in r["host"])
 
 
+def test_mined_url_rules_leave_ordinary_pages_alone(spark):
+    urls = [f"http://{host}/{path}/{i}" for i in range(20) for host, path in (
+        ("a.example.com", "en"), ("b.example.com", "de"), ("c.example.org", "en"), ("d.example.org", "de"), ("e.example.net", "en"))]
+    listed = [url_rules.ListedRule("allow", "com"), url_rules.ListedRule("block", "example.com", "/en/")]
+    found = url_rules.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), listed).collect()
+    assert {r["host"] for r in found if r["verdict"] == "block"} == {"a.example.com"} and len(found) == len(urls)
+
+
 def test_language_model_scores(spark, docs, rows):
     learn = docs.where("doc_id % 2 = 0 AND doc_id IS NOT NULL")
     counts = collections.Counter(w for r in rows if r[0] is not None and r[0] % 2 == 0 for w in [*words_of(r[1]), None])
