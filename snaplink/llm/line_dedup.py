@@ -1,101 +1,134 @@
-"""Removal of passages that repeat across documents, found by winnowing line hashes.
+"""Removal of passages that repeat across documents, found by winnowing word hashes.
 
-Lines are hashed.  From every line on, the lines up to the ``min_words``-th word form a
-window, and the window's least line hash is its fingerprint: a passage of that many
-words holds a whole window, so all its copies select the same fingerprint.  Only
-windows whose fingerprint was selected elsewhere too are compared further.  A match extends both ways: windows
-that reach forward and windows that reach back from each line together cover exactly
-the repeated run, to its first and last line.  The first copy stays, later ones go.
+Every run of ``min_words`` words is a window.  The least hash of the short word runs in
+it is its fingerprint, so all copies of a passage select the same fingerprints, wherever
+in a line they begin or end.  Only windows around a fingerprint that was selected
+elsewhere too are compared further, by a hash of all their words.  The first window with given
+words stays and the words of later ones go, which removes exactly the repeated words.
 
 Everything here is a DataFrame expression, so the texts never leave the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplink.llm.groups import written
 
+WHITE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
-DOC = ["doc_id", "doc_key"]
+GRAM_WORDS = 8  # words in a run that can be a fingerprint
+PLACE_BITS = (1 << 30) - 1  # no text has more words
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Lines with a word: their number ``pos``, hash, and the words before them and up to their end."""
-    parsed = docs.select(*DOC, F.transform(F.split("text", "\n"), lambda line, i: F.struct(
-        i.alias("pos"), F.xxhash64(line).alias("hash"), F.regexp_count(line, F.lit(WORD)).alias("words"))).alias("lines"))
-    once = parsed.groupBy(*DOC).agg(F.first("lines").alias("lines"))
-    lines = once.select(*DOC, F.inline("lines")).where("words > 0")
-    so_far = Window.partitionBy(*DOC).orderBy("pos")
-    return lines.withColumn("end", F.sum("words").over(so_far)).withColumn("start", F.col("end") - F.col("words"))
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often the body names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def _windows(lines: DataFrame, min_words: int) -> DataFrame:
-    """For each line the window that begins there and the one that ends there, if the text has enough words.
+def _word_hashes(text: Column | str) -> Column:
+    return F.transform(F.array_remove(F.split(text, WHITE + "+"), ""), lambda word: F.xxhash64(word))
 
-    A window has its first and last line, its least line hash and a hash of all its lines.
-    """
-    doc = Window.partitionBy(*DOC)
-    ahead = doc.orderBy("start").rangeBetween(0, min_words - 1)
-    back = doc.orderBy("end").rangeBetween(1 - min_words, 0)
 
-    def window(frame, way: int) -> Column:
-        return F.struct(F.lit(way).alias("way"), F.min("pos").over(frame).alias("low"), F.max("pos").over(frame).alias("high"),
-                        F.min(F.struct("hash", *DOC, "pos")).over(frame).alias("least"), F.xxhash64(F.collect_list("hash").over(frame)).alias("content"),
-                        F.sum("words").over(frame).alias("size"))
+def _fingerprints(hashes: Column, min_words: int) -> Column:
+    """Place and hash of the least short run in each window, every place once."""
+    gram = min(GRAM_WORDS, min_words)
+    width = min_words - gram + 1
+
+    def least(grams: Column) -> Column:
+        # Ordered by hash, then place; the least of ever longer stretches, each from two shorter ones.
+        mins, reach = F.transform(grams, lambda g, i: g.bitwiseAND(F.lit(~PLACE_BITS)).bitwiseOR(i.cast("bigint"))), 1
+        while reach < width:
+            step = min(reach, width - reach)
+            mins = _let(mins, lambda m, step=step: F.zip_with(m, F.slice(m, step + 1, F.size(m)), lambda a, b: F.least(a, b)))
+            reach += step
+        chosen = F.array_distinct(F.slice(mins, 1, F.greatest(F.size(grams) - (width - 1), F.lit(0))))
+        places = F.transform(chosen, lambda m: m.bitwiseAND(F.lit(PLACE_BITS)).cast("int"))
+        return F.transform(places, lambda at: F.struct(at.alias("at"), F.get(grams, at).alias("hash")))
+
+    runs = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - (gram - 1), F.lit(0))), lambda _, i: F.xxhash64(F.slice(hashes, i + 1, gram)))
+    return _let(runs, least)
 
-    both = lines.select(*DOC, window(ahead, 0).alias("ahead"), window(back, 1).alias("back"))
-    return both.select(*DOC, F.inline(F.array("ahead", "back"))).where(F.col("size") >= min_words)
+
+def _merged(starts: Column, min_words: int) -> Column:
+    """Runs of words (``low`` up to before ``high``) that windows at the sorted ``starts`` cover."""
+    def apart(s: Column, i: Column) -> Column:
+        return F.get(s, i) - F.get(s, i - 1) > min_words
+
+    return _let(starts, lambda s: F.arrays_zip(
+        F.filter(s, lambda _, i: (i == 0) | apart(s, i)).alias("low"),
+        F.transform(F.filter(s, lambda _, i: (i == F.size(s) - 1) | apart(s, i + 1)), lambda x: x + min_words).alias("high")))
 
 
 def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
-    """Runs of lines (``low`` to ``high``) of at least ``min_words`` words that occur earlier.
+    """Runs of at least ``min_words`` words that occur earlier: ``doc_key, runs``, an array of (low, high) in order.
 
     ``docs`` has doc_id, doc_key and text.  Earlier means in a document with a smaller id
     (NULL last), then key, or further up in the same text.  Runs of a document don't touch.
     """
-    windows = written(_windows(_lines(docs), min_words), "windows")
-    prints = windows.groupBy("least.hash").agg(F.min("least").alias("one"), F.max("least").alias("other"))
-    shared = prints.where("NOT (one <=> other)").select("hash")
-    place = F.struct(F.col("doc_id").isNull().alias("none"), *DOC, "low")
-    met = windows.withColumn("hash", F.col("least.hash")).drop("least").join(shared, "hash")
-    firsts = met.groupBy("way", "content").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = met.join(firsts, ["way", "content"]).where(place > F.col("first")).select(*DOC, "low", "high")
-    ordered = Window.partitionBy(*DOC).orderBy("low", "high")
-    reach = F.max("high").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    begins = F.when(F.col("low") > reach + 1, 1).otherwise(0)
-    runs = later.withColumn("begins", begins).withColumn("run", F.sum("begins").over(ordered))
-    return runs.groupBy(*DOC, "run").agg(F.min("low").alias("low"), F.max("high").alias("high")).drop("run")
+    order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "doc_key")
+    prints = written(docs.select(order.alias("doc"), F.xxhash64("text").alias("content"), _let(_word_hashes("text"), lambda h: F.struct(
+        F.size(h).alias("n"), _fingerprints(h, min_words).alias("prints"))).alias("p")).select("doc", "content", "p.*").where(F.col("n") >= min_words), "prints")
+    # A copy of a whole text repeats in full, so only the first one is compared with others.
+    heads = prints.groupBy("content").agg(F.min("doc").alias("head"))
+    marked = prints.join(heads, "content")
+    copies = marked.where("doc > head").select("doc.doc_key", F.array(F.struct(F.lit(0).alias("low"), F.col("n").alias("high"))).alias("runs"))
+
+    chosen = marked.where("doc = head").select("doc.doc_key", "n", "prints").dropDuplicates(["doc_key"]).select("doc_key", "n", F.inline("prints"))
+    chosen = written(chosen, "chosen")
+    shared = chosen.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash")
+    near = chosen.join(shared, "hash").groupBy("doc_key").agg(F.first("n").alias("n"), F.sort_array(F.collect_list("at")).alias("places"))
+    before = min_words - min(GRAM_WORDS, min_words)
+    starts = F.array_distinct(F.flatten(F.transform("places", lambda at: F.sequence(
+        F.greatest(at - before, F.lit(0)), F.least(at, F.col("n") - min_words)))))
+    windows = written(
+        docs.join(near, "doc_key").select(order.alias("doc"), F.explode(_let(_word_hashes("text"), lambda h: F.transform(
+            starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(h, i + 1, min_words)).alias("words"))))).alias("w"))
+        .select(F.struct("doc", "w.at").alias("place"), "w.words"), "windows")
+    firsts = windows.groupBy("words").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last").drop("last")
+    later = windows.join(firsts, "words").where("place > first")
+    found = later.groupBy("place.doc.doc_key").agg(F.sort_array(F.collect_set("place.at")).alias("starts"))
+    return found.select("doc_key", _merged(F.col("starts"), min_words).alias("runs")).union(copies.dropDuplicates(["doc_key"]))
 
 
 def _kept_text(text: Column, runs: Column) -> Column:
-    """The lines of ``text`` outside ``runs``, an array of (low, high) in order."""
-    lines = F.split(text, "\n")
-    edges = F.transform(F.concat(runs, F.array(F.struct(F.size(lines).alias("low"), F.size(lines).alias("high")))), lambda run, i: F.struct(
-        F.when(i > 0, F.get(runs, i - 1)["high"] + 1).otherwise(0).alias("from"), run["low"].alias("until")))
-    return F.array_join(F.flatten(F.transform(edges, lambda e: F.slice(lines, e["from"] + 1, e["until"] - e["from"]))), "\n")
+    """``text`` without the words of ``runs``.  White space before a run stays, and a line break if there is one on either side."""
+    def kept(words: Column) -> Column:
+        def piece(run: Column, i: Column) -> Column:
+            start = F.when(i > 0, F.get(runs, i - 1)["high"]).otherwise(0)
+            gap = F.get(words, F.get(runs, i - 1)["low"] - 1)
+            broken = (i > 0) & ~gap.contains("\n") & F.get(words, start - 1).contains("\n")
+            return F.concat(F.when(broken, "\n").otherwise(""), F.array_join(F.slice(words, start + 1, run["low"] - start), ""))
+
+        end = F.array(F.struct(F.size(words).alias("low"), F.size(words).alias("high")))
+        return F.array_join(F.transform(F.concat(runs, end), piece), "")
+
+    lead = F.when(F.get(runs, F.lit(0))["low"] > 0, F.regexp_extract(text, f"^{WHITE}*", 0)).otherwise("")
+    return F.concat(lead, _let(F.regexp_extract_all(text, F.lit(f"{WORD}{WHITE}*"), F.lit(0)), kept))
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Delete every run of lines with at least ``min_words`` words that occurred before.
+    """Delete every passage of at least ``min_words`` words that occurred before, whole lines or not.
 
     All rows and columns stay, with ``text`` shortened, and ``n_lines`` and ``n_dropped_lines``
-    are added (replacing columns of these names).  A document that was a copy
-    ends up empty; a NULL text stays NULL.  Shorter repeats stay, as do runs that repeat
-    only in part.  Rows equal in id and text are one document and get equal results.
+    (lines that are gone altogether) are added, replacing columns of these names.  Words are compared, not the white space
+    between them.  A document that was a copy ends up empty; a NULL text stays NULL.  Shorter repeats
+    stay.  Rows equal in id and text are one document and get equal results.
     """
     names = {"n_lines", "n_dropped_lines"}
     kept = [c for c in docs.columns if c.lower() not in names]
-    keyed = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(doc_id).alias("_id"), F.xxhash64(doc_id, text).alias("_key"))
-    runs = repeated_runs(keyed.select(F.col("_id").alias("doc_id"), F.col("_key").alias("doc_key"), F.col(f"`{text}`").alias("text"))
+    keyed = docs.select(*[F.col(f"`{c}`") for c in kept], F.xxhash64(doc_id, text).alias("_key"))
+    runs = repeated_runs(docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(doc_id, text).alias("doc_key"), F.col(f"`{text}`").alias("text"))
                          .where("text IS NOT NULL"), min_words)
-    found = runs.groupBy(F.col("doc_key").alias("_key")).agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("_runs"))
-    dropped = F.aggregate("_runs", F.lit(0), lambda n, run: n + run["high"] - run["low"] + 1)
-    joined = keyed.join(found, "_key", "left")
-    return joined.select(
-        *[F.when(F.col("_runs").isNull(), F.col(f"`{c}`")).otherwise(_kept_text(F.col(f"`{c}`"), F.col("_runs"))).alias(c)
-          if c == text else F.col(f"`{c}`") for c in kept],
-        F.coalesce(F.size(F.split(F.col(f"`{text}`"), "\n")), F.lit(0)).alias("n_lines"),
-        F.coalesce(dropped, F.lit(0)).alias("n_dropped_lines"),
+    joined = keyed.join(runs.select(F.col("doc_key").alias("_key"), F.col("runs").alias("_runs")), "_key", "left")
+    cut = joined.withColumn("_text", F.when(F.col("_runs").isNull(), F.col(f"`{text}`")).otherwise(_kept_text(F.col(f"`{text}`"), F.col("_runs"))))
+    lines = F.coalesce(F.regexp_count(text, F.lit("\n")) + 1, F.lit(0))
+    left = F.when(F.col("_text") == "", 0).otherwise(F.regexp_count("_text", F.lit("\n")) + 1)
+    return cut.select(
+        *[F.col("_text").alias(c) if c == text else F.col(f"`{c}`") for c in kept],
+        lines.alias("n_lines"),
+        F.when(F.col("_runs").isNull(), 0).otherwise(lines - left).alias("n_dropped_lines"),
     )

@@ -106,13 +106,37 @@ def test_repeated_passages_go_and_first_copies_stay(docs, rows):
     texts = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(docs, 50).where("doc_id IS NOT NULL").collect()}
     source = {r[0]: r[1] for r in rows}
     assert texts[7] == source[7] and texts[8] == "" and texts[11] == source[11]
-    assert texts[12] == "\n".join([source[12].split("\n")[0], "end two"])
+    assert texts[12] == "\n".join([source[12].split("\n")[0], "two"])  # "end" follows the passage in both
     assert texts[13].count("same line here") == 1
-    assert all(texts[i] == source[i] for i in (0, 1, 2, 3, 4, 5, 6, 9, 10))
+    assert texts[9].split() == ["changed"]
+    assert all(texts[i] == source[i] for i in (0, 1, 2, 3, 4, 5, 6, 10))
     assert line_dedup.drop_repeated_lines(docs, 50).count() == len(rows)
     assert line_dedup.drop_repeated_lines(docs.limit(0), 50).count() == 0
 
 
+def test_exactly_the_repeated_words_go(spark):
+    rng = np.random.default_rng(6)
+    pool = [sentence(20 + i, 90).split() for i in range(6)]
+    texts = []
+    for _ in range(60):
+        words = []
+        for _ in range(rng.integers(1, 5)):
+            low = rng.integers(0, 60)
+            words += [*sentence(rng.integers(1 << 30), rng.integers(0, 20)).split(), *pool[rng.integers(6)][low: low + rng.integers(20, 90)]]
+        texts.append("".join(w + rng.choice([" ", "\n"], p=[0.9, 0.1]) for w in words))
+    seen, want = set(), []
+    for text in texts:
+        words = text.split()
+        gone = set()
+        for i in range(len(words) - 49):
+            window = tuple(words[i: i + 50])
+            gone.update(range(i, i + 50) if window in seen else ())
+            seen.add(window)
+        want.append([w for i, w in enumerate(words) if i not in gone])
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), 50).orderBy("doc_id").collect()
+    assert [r["text"].split() for r in found] == want
+
+
 def test_mix_meets_targets_to_the_word(docs, rows):
     plan = source_mixing.plan_mix(docs, (5, 2, 1), shards=4, block=64).collect()
     assert len(plan) == len(rows)
