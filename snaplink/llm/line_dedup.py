@@ -1,9 +1,10 @@
 """Removal of passages that repeat across documents, found by winnowing word hashes.
 
-Every run of ``min_words`` words is a window.  The least hash of the short word runs in
-it is its fingerprint, so all copies of a passage select the same fingerprints, wherever
-in a line they begin or end.  Only windows around a fingerprint that was selected
-elsewhere too are compared further, by a hash of all their words.  The first window with given
+Every run of ``min_words`` words is a window.  Words with a fitting hash are anchors, and of the
+anchors in a window the one that begins the short run of words with the least hash is its fingerprint; in a
+window without anchors all words count.  So all copies of a passage select the same fingerprints, wherever
+in a line they begin or end.  Only windows around a fingerprint that was selected elsewhere
+too are compared further, by a hash of all their words.  The first window with given
 words stays and the words of later ones go, which removes exactly the repeated words.
 
 Everything here is a DataFrame expression, so the texts never leave the JVM.
@@ -21,7 +22,8 @@ from snaplink.llm.groups import written
 WHITE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 GRAM_WORDS = 8  # words in a run that can be a fingerprint
-PLACE_BITS = (1 << 30) - 1  # no text has more words
+ANCHOR = 8  # one word in so many is an anchor
+THINNINGS = 3
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -33,24 +35,44 @@ def _word_hashes(text: Column | str) -> Column:
     return F.transform(F.array_remove(F.split(text, WHITE + "+"), ""), lambda word: F.xxhash64(word))
 
 
+def _thinned(runs: Column, width: int) -> Column:
+    """Leave out runs between two lesser ones that are so near that every window with the run holds one of them."""
+    def needed(r: Column) -> Column:
+        def stays(run: Column, i: Column) -> Column:
+            left, right = F.get(r, i - 1), F.get(r, i + 1)
+            return ~F.coalesce((left["hash"] < run["hash"]) & (right["hash"] < run["hash"]) & (right["at"] - left["at"] <= width), F.lit(False))
+
+        return F.filter(r, stays)
+
+    return _let(runs, needed)
+
+
 def _fingerprints(hashes: Column, min_words: int) -> Column:
-    """Place and hash of the least short run in each window, every place once."""
+    """Place and hash of the least short run in each window, and of few others.  Hashes at anchors are below 0, so they come first."""
     gram = min(GRAM_WORDS, min_words)
-    width = min_words - gram + 1
+    width, last = min_words - gram + 1, F.size(hashes) - gram
+    anchors = F.array_compact(F.transform(F.slice(hashes, 1, last + 1), lambda h, i: F.when(h.bitwiseAND(F.lit(ANCHOR - 1)) == 0, i)))
+
+    def chosen(at: Column) -> Column:
+        ends = F.concat(F.array(F.lit(-1)), at, F.array(last + 1))
+        gaps = _let(ends, lambda e: F.filter(F.transform(e, lambda x, i: F.struct(x.alias("low"), F.get(e, i + 1).alias("high"))),
+                                             lambda g: g["high"] - g["low"] > width))
+        between = F.flatten(F.transform(gaps, lambda g: F.sequence(g["low"] + 1, g["high"] - 1)))
+        top = F.lit(-1 << 63)
+
+        def runs(places: Column, anchor: bool) -> Column:
+            def run(i: Column) -> Column:
+                code = F.xxhash64(F.slice(hashes, i + 1, gram))
+                return F.struct(i.alias("at"), (code.bitwiseOR(top) if anchor else code.bitwiseAND(F.lit((1 << 63) - 1))).alias("hash"))
+
+            return F.transform(places, run)
 
-    def least(grams: Column) -> Column:
-        # Ordered by hash, then place; the least of ever longer stretches, each from two shorter ones.
-        mins, reach = F.transform(grams, lambda g, i: g.bitwiseAND(F.lit(~PLACE_BITS)).bitwiseOR(i.cast("bigint"))), 1
-        while reach < width:
-            step = min(reach, width - reach)
-            mins = _let(mins, lambda m, step=step: F.zip_with(m, F.slice(m, step + 1, F.size(m)), lambda a, b: F.least(a, b)))
-            reach += step
-        chosen = F.array_distinct(F.slice(mins, 1, F.greatest(F.size(grams) - (width - 1), F.lit(0))))
-        places = F.transform(chosen, lambda m: m.bitwiseAND(F.lit(PLACE_BITS)).cast("int"))
-        return F.transform(places, lambda at: F.struct(at.alias("at"), F.get(grams, at).alias("hash")))
+        return F.when(F.size(between) == 0, runs(at, True)).otherwise(F.array_sort(F.concat(runs(at, True), runs(between, False))))
 
-    runs = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - (gram - 1), F.lit(0))), lambda _, i: F.xxhash64(F.slice(hashes, i + 1, gram)))
-    return _let(runs, least)
+    found = _let(anchors, chosen)
+    for _ in range(THINNINGS):
+        found = _thinned(found, width)
+    return found
 
 
 def _merged(starts: Column, min_words: int) -> Column:
@@ -70,17 +92,19 @@ def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
     (NULL last), then key, or further up in the same text.  Runs of a document don't touch.
     """
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "doc_key")
-    prints = written(docs.select(order.alias("doc"), F.xxhash64("text").alias("content"), _let(_word_hashes("text"), lambda h: F.struct(
-        F.size(h).alias("n"), _fingerprints(h, min_words).alias("prints"))).alias("p")).select("doc", "content", "p.*").where(F.col("n") >= min_words), "prints")
+    parsed = docs.select("doc_id", "doc_key", F.xxhash64("text").alias("content"), _let(_word_hashes("text"), lambda h: F.struct(
+        F.size(h).alias("n"), F.when(F.size(h) >= min_words, _fingerprints(h, min_words)).alias("prints"))).alias("p"))
+    prints = written(parsed.select("doc_id", "doc_key", "content", "p.n", "p.prints.at", "p.prints.hash").where(F.col("n") >= min_words), "prints")
     # A copy of a whole text repeats in full, so only the first one is compared with others.
-    heads = prints.groupBy("content").agg(F.min("doc").alias("head"))
-    marked = prints.join(heads, "content")
-    copies = marked.where("doc > head").select("doc.doc_key", F.array(F.struct(F.lit(0).alias("low"), F.col("n").alias("high"))).alias("runs"))
+    heads = prints.groupBy("content").agg(F.min(order).alias("head"), F.max(order).alias("last")).where("head < last").select("content", "head")
+    copies = written(
+        prints.select(order.alias("doc"), "content", "n").join(heads, "content").where("doc > head")
+        .select("doc.doc_key", F.array(F.struct(F.lit(0).alias("low"), F.col("n").alias("high"))).alias("runs")).distinct(), "copies")
 
-    chosen = marked.where("doc = head").select("doc.doc_key", "n", "prints").dropDuplicates(["doc_key"]).select("doc_key", "n", F.inline("prints"))
+    chosen = prints.join(copies.select("doc_key"), "doc_key", "left_anti").select("doc_key", "n", F.inline(F.arrays_zip("at", "hash")))
     chosen = written(chosen, "chosen")
     shared = chosen.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash")
-    near = chosen.join(shared, "hash").groupBy("doc_key").agg(F.first("n").alias("n"), F.sort_array(F.collect_list("at")).alias("places"))
+    near = chosen.join(shared, "hash").groupBy("doc_key").agg(F.first("n").alias("n"), F.sort_array(F.collect_set("at")).alias("places"))
     before = min_words - min(GRAM_WORDS, min_words)
     starts = F.array_distinct(F.flatten(F.transform("places", lambda at: F.sequence(
         F.greatest(at - before, F.lit(0)), F.least(at, F.col("n") - min_words)))))
@@ -91,7 +115,7 @@ def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
     firsts = windows.groupBy("words").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last").drop("last")
     later = windows.join(firsts, "words").where("place > first")
     found = later.groupBy("place.doc.doc_key").agg(F.sort_array(F.collect_set("place.at")).alias("starts"))
-    return found.select("doc_key", _merged(F.col("starts"), min_words).alias("runs")).union(copies.dropDuplicates(["doc_key"]))
+    return found.select("doc_key", _merged(F.col("starts"), min_words).alias("runs")).union(copies)
 
 
 def _kept_text(text: Column, runs: Column) -> Column:
