@@ -1,8 +1,9 @@
 """Mixing of sources to target weights, exact to the word and spread over output shards.
 
-Each source's documents, in order of id, form one stream of words, cut into blocks of equal size.  A
-seeded permutation orders the blocks, and a source gives blocks in that order until
-its target is met: whole rounds first, then part of a round, the last block in part.
+Each source's documents, in order of id, form one stream of words.  A document belongs to the block of
+equal length in which its first word lies, so blocks hold whole documents.  A seeded permutation
+orders the blocks, and a source gives documents in that order until its target is met: whole rounds
+first, then part of a round, of which only the last document is cut.
 How many of each source's blocks an output shard gets is drawn by halving the shards
 again and again: each half receives a multivariate hypergeometric share of what its
 parent has.  So shards hold disjoint blocks, add up to the quotas exactly and are each a fair sample of the mix.
@@ -80,57 +81,48 @@ class SourceQuota:
     def __post_init__(self) -> None:
         self.blocks = -(-self.size // self.block)
         self.rounds, self.rest = divmod(int(round(self.target)), self.size) if self.size else (0, 0)
-        self.short = self.blocks * self.block - self.size  # words that the last block lacks
-        self.last = int(permute(np.array([self.blocks - 1]), self.blocks, self.seed)[0]) if self.size else 0
-
-    def given_before(self, place: np.ndarray) -> np.ndarray:
-        """Words in the blocks before a place in permuted order."""
-        return place * self.block - self.short * (place > self.last)
-
-    @property
-    def instances(self) -> int:
-        part = int((self.given_before(np.arange(self.blocks)) < self.rest).sum()) if self.rest else 0
-        return self.rounds * self.blocks + part
-
-    def spans(self, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Taken spans of documents at ``start`` of the stream: document number, shard, place, copy, first word, words."""
-        first, last = start // self.block, (start + size - 1) // self.block
-        count = np.where(size > 0, last - first + 1, 0)
-        doc = np.repeat(np.arange(len(start)), count)
-        block = np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count) + first[doc]
-        place = permute(block, self.blocks, self.seed)
-        low = np.maximum(start[doc], block * self.block)
-        high = np.minimum(start[doc] + size[doc], (block + 1) * self.block)
-        cut = np.minimum(high, block * self.block + np.maximum(self.rest - self.given_before(place), 0))
+
+    def places(self, start: np.ndarray) -> np.ndarray:
+        """Place in permuted order of the blocks of documents at ``start`` of the stream."""
+        if not self.size:
+            return np.zeros(len(start), np.int64)
+        return permute(np.minimum(start // self.block, self.blocks - 1), self.blocks, self.seed)
+
+    def spans(self, place: np.ndarray, given: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
+        """What is taken of documents with ``given`` words before them in permuted order: document number, shard, place, copy, first word, words."""
         parts = []
         for copy in range(self.rounds + 1):
-            until = high if copy < self.rounds else cut
-            took = until > low
-            instance = copy * self.blocks + place[took]
+            words = size if copy < self.rounds else np.clip(self.rest - given, 0, size)
+            doc = np.flatnonzero(words)
+            instance = copy * self.blocks + place[doc]
             shard = np.searchsorted(self.bounds, instance, "right") - 1
             order = mix((instance + self.seed).astype(np.uint64)) >> np.uint64(1)
-            parts.append((doc[took], shard, order.astype(np.int64), np.full(took.sum(), copy), (low - start[doc])[took],
-                          (until - low)[took]))
+            parts.append((doc, shard, order.astype(np.int64), np.full(len(doc), copy), np.zeros(len(doc), np.int64), words[doc]))
         return tuple(np.concatenate(x) for x in zip(*parts))
 
 
-def plan_sources(sizes: dict[str | None, int], weights: Sequence[float], shards: int, seed: int,
-                 block: int = BLOCK_WORDS) -> dict[str | None, SourceQuota]:
+def plan_sources(sizes: dict[str | None, int], weights: Sequence[float], seed: int, block: int = BLOCK_WORDS) -> dict[str | None, SourceQuota]:
     """Quotas of all sources.  ``weights`` repeat over the sources in code point order, NULL last."""
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     totals = [sizes[s] for s in names]
     targets = target_words(totals, [weights[i % len(weights)] for i in range(len(names))]) if names else []
-    quotas = [SourceQuota(n, t, seed + 7919 * i, block) for i, (n, t) in enumerate(zip(totals, targets))]
+    return {s: SourceQuota(n, t, seed + 7919 * i, block) for i, (s, n, t) in enumerate(zip(names, totals, targets))}
+
+
+def deal_blocks(quotas: dict[str | None, SourceQuota], parts: dict[str | None, int], shards: int, seed: int) -> None:
+    """Set the bounds of all quotas; ``parts`` has the number of blocks that a source gives in its last round."""
     if quotas:
-        table = split_quotas(np.array([q.instances for q in quotas], np.int64), shards, seed)
-        for quota, counts in zip(quotas, table.T):
+        given = [q.rounds * q.blocks + parts.get(s, 0) for s, q in quotas.items()]
+        for quota, counts in zip(quotas.values(), split_quotas(np.array(given, np.int64), shards, seed).T):
             quota.bounds = np.concatenate([[0], np.cumsum(counts)])
-    return dict(zip(names, quotas))
 
 
-def _stream_starts(sizes: DataFrame) -> DataFrame:
-    """Add ``start``, the words before each document in its source's stream, without gathering a source in one task."""
-    order = ["doc_id", "doc_key"]
+def _stream_starts(sizes: DataFrame, first: Sequence[str] = ()) -> DataFrame:
+    """Add ``start``, the words before each document in its source's stream, without gathering a source in one task.
+
+    The stream is ordered by the columns ``first``, then by id and key.
+    """
+    order = [*first, "doc_id", "doc_key"]
     n = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = written(sizes.repartitionByRange(n, "source", *order).withColumn("slice", F.spark_partition_id()), "sizes")
     earlier = Window.unboundedPreceding, -1
@@ -140,7 +132,7 @@ def _stream_starts(sizes: DataFrame) -> DataFrame:
         Window.partitionBy("source").orderBy("slice").rowsBetween(*earlier)), F.lit(0)).alias("before"))
     local = slices.withColumn("start", F.coalesce(F.sum("size").over(within), F.lit(0))).alias("l")
     same = (F.col("l.slice") == F.col("b.slice")) & F.col("l.source").eqNullSafe(F.col("b.source"))
-    return local.join(before.alias("b"), same).select(*order, "l.source", "size", (F.col("start") + F.col("before")).alias("start"))
+    return local.join(before.alias("b"), same).select(*[F.col(f"l.{c}") for c in sizes.columns], (F.col("start") + F.col("before")).alias("start"))
 
 
 def plan_mix(docs: DataFrame, weights: Sequence[float], shards: int = 64, seed: int = 1, block: int = BLOCK_WORDS,
@@ -156,18 +148,35 @@ def plan_mix(docs: DataFrame, weights: Sequence[float], shards: int = 64, seed:
         F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint").alias("size"))
     placed = written(_stream_starts(sizes), "stream")
     totals = {r["source"]: r["n"] for r in placed.groupBy("source").agg(F.sum("size").alias("n")).collect()}
-    quotas = plan_sources(totals, weights, shards, seed, block)
+    quotas = plan_sources(totals, weights, seed, block)
+    kind = placed.schema["doc_id"].dataType.simpleString()
+
+    def by_source(batch: pa.RecordBatch) -> Iterator[tuple[SourceQuota, np.ndarray]]:
+        names = np.array(batch.column("source").to_pylist(), object)
+        for name in set(names):
+            yield quotas[name], np.flatnonzero(np.array([s == name for s in names]))
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start, place, rest = batch.column("start").to_numpy(), np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
+            for quota, rows in by_source(batch):
+                place[rows], rest[rows] = quota.places(start[rows]), quota.rest
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "doc_key", "source", "size")), pa.array(place), pa.array(rest)],
+                                             ["doc_id", "doc_key", "source", "size", "block_place", "rest"])
+
+    ordered = placed.mapInArrow(places, f"doc_id {kind}, doc_key bigint, source string, size bigint, block_place bigint, rest bigint")
+    ordered = written(_stream_starts(ordered, ["block_place"]), "ordered")
+    ends = ordered.where("size > 0").groupBy("source").agg(F.max(F.when(F.col("start") < F.col("rest"), F.col("block_place") + 1)).alias("n"))
+    deal_blocks(quotas, {r["source"]: r["n"] or 0 for r in ends.collect()}, shards, seed)
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int64()]
         for batch in batches:
-            names = np.array(batch.column("source").to_pylist(), object)
-            start, size = batch.column("start").to_numpy(), batch.column("size").to_numpy()
+            names = batch.column("source").to_pylist()
+            place, given, size = (batch.column(c).to_numpy() for c in ("block_place", "start", "size"))
             found = [[np.zeros(0, np.int64)] * 6]
-            own = {s: quotas[s] for s in set(names)}
-            for name, quota in own.items():
-                rows = np.flatnonzero(np.array([s == name for s in names]))
-                doc, *rest = quota.spans(start[rows], size[rows])
+            for quota, rows in by_source(batch):
+                doc, *rest = quota.spans(place[rows], given[rows], size[rows])
                 found.append([rows[doc], *rest])
             doc, *columns = (np.concatenate(x) for x in zip(*found))
             order = np.argsort(doc, kind="stable")
@@ -176,12 +185,11 @@ def plan_mix(docs: DataFrame, weights: Sequence[float], shards: int = 64, seed:
                                                ["shard", "place", "copy", "first", "n_words"])
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("doc_id", "doc_key", "source", "size")),
-                 pa.array([own[s].size for s in names], pa.int64()), pa.array([own[s].target for s in names], pa.float64()),
+                 pa.array([quotas[s].size for s in names], pa.int64()), pa.array([quotas[s].target for s in names], pa.float64()),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), items)],
                 ["doc_id", "doc_key", "source", "size", "source_size", "target", "spans"])
 
-    kind = placed.schema["doc_id"].dataType.simpleString()
-    return placed.mapInArrow(spans, f"doc_id {kind}, doc_key bigint, source string, size bigint, source_size bigint, "
+    return ordered.mapInArrow(spans, f"doc_id {kind}, doc_key bigint, source string, size bigint, source_size bigint, "
                                     f"target double, spans array<struct<{SPAN.replace(' ', ':').replace(',:', ',')}>>")
 
 

@@ -153,6 +153,14 @@ def test_mix_meets_targets_to_the_word(docs, rows):
     assert source_mixing.plan_mix(docs.limit(0), (1,)).count() == 0
 
 
+def test_mix_cuts_one_document_of_a_source_at_most(spark):
+    texts = [(i, sentence(i, 30 + 97 * (i % 5)), "ab"[i % 2]) for i in range(60)]
+    plan = source_mixing.plan_mix(spark.createDataFrame(texts, "doc_id int, text string, source string"), (3, 1), shards=4, block=64).collect()
+    cut = collections.Counter(r["source"] for r in plan for s in r["spans"] if s["n_words"] < r["size"])
+    assert cut and max(cut.values()) == 1 and len(plan) == 60
+    assert all(s["first"] == 0 and 0 <= s["shard"] < 4 for r in plan for s in r["spans"])
+
+
 def test_permutation_and_quotas():
     for n in (1, 2, 5, 64, 1000):
         assert sorted(source_mixing.permute(np.arange(n), n, 3).tolist()) == list(range(n))
