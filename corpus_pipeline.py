@@ -34,7 +34,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that shares at least 80 % of its word shingles."""
     later = near_duplicates.near_duplicate_groups(docs, percent=80).where("NOT first").select("doc_key")
-    return docs.withColumn("doc_key", F.xxhash64("doc_id", "text")).join(later, "doc_key", "left_anti").select(docs.columns)
+    kept = docs.withColumn("doc_key", F.xxhash64("doc_id", "text")).join(later, "doc_key", "left_anti")
+    return kept.dropDuplicates(["doc_key"]).select(docs.columns)  # a document loaded twice has one key
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

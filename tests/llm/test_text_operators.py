@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from snaplink.llm import bpe, fuzzy_hash, language_model, line_dedup, near_duplicates, quality_classifier, quality_rules
 from snaplink.llm import source_mixing, token_files, url_rules
 from snaplink.llm.text_measures import MEASURES, measure
@@ -96,6 +97,12 @@ def test_near_duplicates_match_exact_sets(docs, rows):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_a_document_loaded_twice_is_kept_once(spark):
+    rows = [(1, sentence(1, 80)), (1, sentence(1, 80)), (2, sentence(2, 80)), (3, sentence(1, 80))]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id int, text string"), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
+
+
 def test_linked_sets_follows_chains():
     sets = [range(0, 100), range(5, 105), range(10, 110), range(500, 510)]
     values = np.concatenate([np.array(s) for s in sets])
