@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplink.llm import (
-    bpe, language_model, line_dedup, near_duplicates, quality_classifier, quality_rules, source_mixing, token_files, url_rules,
+    bpe, centroid_clusters, language_model, line_dedup, merkle_manifest, near_duplicates, quality_classifier, quality_rules,
+    source_mixing, token_files, url_rules, warc,
 )
+from snaplink.llm.groups import written
 from snaplink.plans.tables import table_path
 from snaplink.session import work_dir
 
@@ -99,3 +101,48 @@ def language_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by a language model and a word-frequency model learned from six sevenths of them."""
     docs = _table(spark, data_dir, "documents").select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "text")
     return language_model.score_corpus(docs, docs.where("NOT held_out"))
+
+
+def web_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, read the archives back and describe each record.
+
+    Payloads of responses are decoded and compared with their digests; of revisits only the headers are read.
+    """
+    folder = work_dir(spark, "warc")
+    warc.write_archives(warc.archive_records(_table(spark, data_dir, "pages"), "page_id", "url", "html"), folder)
+    columns = ["record_id", "record_type", "refers_to", "payload_digest", "payload_bytes"]
+    responses = warc.read_archives(spark, folder, [*columns, "payload"], verify=True).where("record_type = 'response'")
+    revisits = warc.read_archives(spark, folder, columns).where("record_type = 'revisit'")
+    records = responses.withColumn("payload_bytes", F.octet_length("payload").cast("bigint")).drop("payload").union(revisits)
+
+    def page(uri: str) -> Column:
+        return F.element_at(F.split(uri, ":"), -1).cast("bigint")
+
+    return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          page("refers_to").alias("refers_to"))
+
+
+def centroid_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster the 64-dimensional embeddings around 8 centroids in 10 rounds, with the spread of each cluster."""
+    found = centroid_clusters.cluster_vectors(_table(spark, data_dir, "embeddings"), k=8, rounds=10, dims=64)
+    sums = {r["cluster"]: r["n"] for r in found.vectors.groupBy("cluster").agg(F.sum("distance").alias("n")).collect()}
+    clusters = spark.createDataFrame(
+        [(i, sums.get(i, 0), sum(sums.values()), ",".join(map(str, c))) for i, c in enumerate(found.centroids.tolist())],
+        "cluster int, cluster_inertia bigint, inertia bigint, components string")
+    return found.vectors.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("components", 256).alias("centroid_sha256"))
+
+
+def manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the manifest of all documents and check it against a copy in which some have lost their line breaks."""
+    def digest(text: Column) -> Column:
+        return merkle_manifest.row_digest("doc_id", "source", "lang", "n_chars", text)
+
+    tampered = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.lit(False))
+    leaves = _table(spark, data_dir, "documents").select(
+        F.col("source").alias("group"), F.col("doc_id").alias("key"), digest(F.col("text")).alias("node"),
+        F.when(tampered, digest(F.translate("text", "\n", ""))).otherwise(digest(F.col("text"))).alias("claim"))
+    tree = merkle_manifest.manifest(written(leaves, "leaves"))
+    return tree.select(
+        F.col("key").alias("doc_id"), F.col("node").alias("leaf"), "subroot", "root", F.col("proof").alias("proof_sha256"),
+        F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))

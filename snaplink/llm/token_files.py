@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplink.llm.bpe import WORDS, byte_letters
+from snaplink.llm.files import open_folder
 from snaplink.llm.pieces import PieceCache, Remembered
 
 NO_ID = np.iinfo(np.int64).min
@@ -60,12 +61,6 @@ class TokenDataset:
     parts: tuple[TokenPart, ...]
 
 
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a folder given by path or URI."""
-    folder = re.sub(r"^file:/+", "/", folder)
-    return (fs.LocalFileSystem(), folder) if folder.startswith("/") else fs.FileSystem.from_uri(folder)
-
-
 @lru_cache(1)
 def _tokenizer_cache(path: str, width: int) -> PieceCache:
     """Encoder of texts by the tokenizers library; a worker keeps it from task to task.
@@ -137,7 +132,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _tokenizer_cache(tokenizer_file, width)
-        system, path = _open_folder(folder)
+        system, path = open_folder(folder)
         system.create_dir(path, recursive=True)
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex}"
@@ -172,7 +167,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
 def map_part(dataset: TokenDataset, part: TokenPart) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids, offsets and document ids of one part, mapped into memory where the file system allows it."""
-    system, path = _open_folder(dataset.folder)
+    system, path = open_folder(dataset.folder)
 
     def load(kind: str, dtype: str, length: int) -> np.ndarray:
         file = f"{path}/{part.name}.{kind}"
