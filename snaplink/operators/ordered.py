@@ -40,3 +40,31 @@ def session_starts(df: DataFrame, key: str, ts: str, gap_seconds: int, partition
     s = s.join(starts.select("_slice", key, "_carry_start"), ["_slice", key])
     s = s.withColumn("session_start", F.coalesce(F.col("_local_start"), F.col("_carry_start")))
     return s.drop("_slice", "_prev", "_carry_prev", "_starts", "_start_ts", "_local_start", "_carry_start")
+
+
+def validity_periods(df: DataFrame, key: str, at: str, state: str, partitions: int | None = None) -> DataFrame:
+    """``(key, version, from, to, state)``: the longest periods in which a key's state stays the same.
+
+    ``df`` has one row per key and moment ``at`` (a number) with the ``state`` from then on; NULL means that the
+    key doesn't exist, and no row is returned for such a period.  ``to`` is the moment of the next change,
+    NULL for the last period.  Versions count from 1 for each key.
+    """
+    s = _sliced(df.select(key, at, state), key, at, partitions)
+    local, slices = Window.partitionBy("_slice", key).orderBy(at), Window.partitionBy(key).orderBy("_slice")
+
+    def carried(rows: DataFrame, summary: DataFrame) -> DataFrame:
+        return rows.join(summary, ["_slice", key])
+
+    ends = s.groupBy("_slice", key).agg(F.max(F.struct(at, state)).alias("_end"))
+    ends = ends.select("_slice", key, F.lag(f"_end.{state}").over(slices).alias("_carried"))
+    first = F.row_number().over(local) == 1
+    s = carried(s, ends).withColumn("_previous", F.when(first, F.col("_carried")).otherwise(F.lag(state).over(local)))
+    s = s.where(~F.col(state).eqNullSafe(F.col("_previous"))).drop("_previous", "_carried")
+
+    starts = s.groupBy("_slice", key).agg(F.min(at).alias("_start"), F.count(state).alias("_n"))
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+    starts = starts.select("_slice", key, F.lead("_start").over(slices).alias("_next"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    s = carried(s, starts).select(
+        key, (F.col("_before") + F.count(state).over(local.rowsBetween(Window.unboundedPreceding, 0))).alias("version"),
+        F.col(at).alias("from"), F.coalesce(F.lead(at).over(local), F.col("_next")).alias("to"), state)
+    return s.where(F.col(state).isNotNull())

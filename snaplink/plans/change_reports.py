@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from snaplink.functions.changes import EDGE_OPS, NODE_OPS, VALID_OPS
 from snaplink.operators import changes as ch
 from snaplink.operators import snapshot as snap
-from snaplink.operators.ordered import session_starts
+from snaplink.operators.ordered import session_starts, validity_periods
 from snaplink.plans import tables
 from snaplink.plans.oracle import edges_cte, vertices_cte
 from snaplink.schema import SHORT_COMPONENT_COLUMNS
@@ -72,6 +72,46 @@ NODE_STATE_AS_OF_SQL = (
 )
 
 
+def node_history(vertex_df: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every node's record over time: ``(id, version, valid_from, valid_to, stored_value, valuable_data)``.
+
+    The snapshot comes first, then the changes by event time; of several at one moment the last counts.  Periods
+    begin with ``valid_from`` (NULL: with the snapshot) and end before ``valid_to`` (NULL: still valid).  A
+    change to the same values doesn't begin a new one, and nothing is returned for times when a node is deleted.
+    """
+    record = F.struct("stored_value", "valuable_data")
+    start = F.lit(-(1 << 63))  # before any change
+    moments = ch.node_changes(changes).groupBy(F.col("node_id").alias("id"), F.unix_micros("event_ts").alias("at")).agg(
+        F.max(F.struct("change_id", F.when(F.col("op_norm") == "node_upsert", record).alias("state"))).alias("last"))
+    states = vertex_df.select("id", start.alias("at"), record.alias("state")).unionByName(moments.select("id", "at", "last.state"))
+    periods = validity_periods(states, "id", "at", "state")
+    return periods.select(
+        "id", "version", F.when(F.col("from") > start, F.timestamp_micros("from")).alias("valid_from"),
+        F.timestamp_micros("to").alias("valid_to"), "state.stored_value", "state.valuable_data")
+
+
+def node_history_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the history table of the current snapshot and its change feed, and return it as written."""
+    history = node_history(snap.vertices(tables.current(spark, data_dir)), tables.changes(spark, data_dir))
+    out_dir = out_dir or work_dir(spark, "node-history")
+    history.write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+NODE_HISTORY_SQL = f"""WITH {vertices_cte('current_snapshot', 'v')}, {_CHANGES_CTE},
+s AS (SELECT id, NULL AS since, true AS here, stored_value AS sv, valuable_data AS vd FROM v
+      UNION ALL
+      SELECT node_id, event_ts, op_norm = 'node_upsert', CASE WHEN op_norm = 'node_upsert' THEN node.stored_value END,
+             CASE WHEN op_norm = 'node_upsert' THEN coalesce(node.valuable_data, false) END
+      FROM dc WHERE node_id IS NOT NULL AND (op_norm = 'node_delete' OR op_norm = 'node_upsert' AND node IS NOT NULL)
+      QUALIFY row_number() OVER (PARTITION BY node_id, event_ts ORDER BY change_id DESC) = 1),
+p AS (SELECT *, lag(here, 1, false) OVER w AS h0, lag(sv) OVER w AS sv0, lag(vd) OVER w AS vd0 FROM s WINDOW w AS (PARTITION BY id ORDER BY since NULLS FIRST)),
+c AS (SELECT *, lead(since) OVER (PARTITION BY id ORDER BY since NULLS FIRST) AS until FROM p
+      WHERE (here, sv, vd) IS DISTINCT FROM (h0, sv0, vd0))
+SELECT id, row_number() OVER (PARTITION BY id ORDER BY since NULLS FIRST) AS version, since AS valid_from, until AS valid_to,
+       sv AS stored_value, vd AS valuable_data FROM c WHERE here"""
+
+
 def apply_edge_changes_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     merged = ch.apply_edge_changes(snap.edges(tables.current(spark, data_dir)), tables.changes(spark, data_dir))
     out_dir = out_dir or work_dir(spark, "merged-edges")
