@@ -33,25 +33,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplink.functions.draws import HOP, draw
-from snaplink.operators.sampling import vertex_state
+from snaplink.operators.sampling import FEW_WALKERS, vertex_state
 
 # Steps of a locked walker's closed-form rest expanded by one task.
 TAIL_CHUNK = 1_000_000
 # A hop table up to this many rows is broadcast, so a whole block of hops runs in one stage.
 BROADCAST_HOP_ROWS = 2_000_000
-# Beyond it, a frontier of up to this many walkers is broadcast to each hop's join instead.
-BROADCAST_WALKERS = 2_000_000
-# Beyond the bound the hop table is written partitioned by a hash bucket of ``src``, about this
-# many rows per bucket, so dynamic partition pruning reads only the live walkers' buckets.
+# Beyond it, the hop table is written partitioned by a hash bucket of ``(src, idx)``, about this many
+# rows per bucket, so that dynamic partition pruning reads only the buckets of the walkers' next
+# hops.  The frontier is broadcast to each hop's join if it has few enough walkers.
 ROWS_PER_HOP_BUCKET = 1_000_000
 MAX_HOP_BUCKETS = 65_536
 
 
 def bucketed_hop_table(spark: SparkSession, hops: DataFrame, rows: int, run_dir: str) -> tuple[DataFrame, int]:
-    """Write the hop table partitioned by ``_hb = pmod(xxhash64(src), n)`` and read it back."""
+    """Write the hop table partitioned by ``_hb = pmod(xxhash64(src, idx), n)`` and read it back.
+
+    A hub's edges lie in all buckets, so a walker on it needs no more than any other.
+    """
     n = max(1, min(MAX_HOP_BUCKETS, rows // ROWS_PER_HOP_BUCKET + 1))
     path = f"{run_dir}/hops-bucketed"
-    out = hops.withColumn("_hb", F.pmod(F.xxhash64("src"), F.lit(n)))
+    out = hops.withColumn("_hb", F.pmod(F.xxhash64("src", "idx"), F.lit(n)))
     out.repartition("_hb").sortWithinPartitions("src", "idx").write.mode("errorifexists").partitionBy("_hb").parquet(path)
     return spark.read.parquet(path), n
 
@@ -96,9 +98,13 @@ def _read_text(spark: SparkSession, path: str) -> str:
         reader.close()
 
 
-def initial_frontier(starts: DataFrame, hops: DataFrame) -> DataFrame:
-    """Frontier rows for ``starts`` ``(run, walker, id, seed, max_steps)`` standing at step 0."""
+def initial_frontier(starts: DataFrame, hops: DataFrame, few: bool = False) -> DataFrame:
+    """Frontier rows for ``starts`` ``(run, walker, id, seed, max_steps)`` standing at step 0.
+
+    ``few`` says that there are at most ``FEW_WALKERS`` starts.
+    """
     state = vertex_state(hops)
+    starts = F.broadcast(starts) if few else starts
     return starts.join(state, "id").select(
         F.col("run").cast("bigint").alias("run"),
         F.col("walker").cast("bigint").alias("walker"),
@@ -123,24 +129,24 @@ def _hop(frontier: DataFrame, hops: DataFrame, walkers: int | None, buckets: int
 
     ``walkers`` None means the hop table is broadcast.  Otherwise the frontier
     is broadcast; with ``buckets`` the hop table is partitioned by a hash
-    bucket of ``src`` and the bucket is a join key, so only the buckets of
-    the live walkers' vertices are read.
+    bucket of ``(src, idx)`` and the bucket is a join key, so only the buckets
+    of the walkers' next hops are read.
     """
     can_move = (F.col("step") < F.col("max_steps")) & (F.col("deg") > 0)
     f = frontier.withColumn(
-        "_nidx", F.when(can_move, draw(F.col("seed"), HOP, F.col("v"), F.col("step")) % F.col("deg")).otherwise(F.lit(-1))
+        "_nidx", F.when(can_move, draw(F.col("seed"), HOP, F.col("v"), F.col("step")) % F.col("deg")).otherwise(F.lit(-1).cast("bigint"))
     )
     cols = [F.col("src").alias("_src"), F.col("idx").alias("_hidx"), "dst", "dst_degree", "dst_single"]
     cond = (F.col("v") == F.col("_src")) & (F.col("_nidx") == F.col("_hidx"))
     if buckets:
-        f = f.withColumn("_fb", F.pmod(F.xxhash64("v"), F.lit(buckets)))
+        f = f.withColumn("_fb", F.pmod(F.xxhash64("v", "_nidx"), F.lit(buckets)))
         h = hops.select(*cols, "_hb")
         cond = cond & (F.col("_fb") == F.col("_hb"))
     else:
         h = hops.select(*cols)
     if walkers is None:
         h = F.broadcast(h)
-    elif walkers <= BROADCAST_WALKERS:
+    elif walkers <= FEW_WALKERS:
         f = F.broadcast(f)
     j = f.join(h, cond)
     moved = F.col("_nidx") >= 0
@@ -280,7 +286,7 @@ def run_walks(
             return None
         b = state["blocks"]
         if b == 0:
-            frontier = initial_frontier(starts, hops)
+            frontier = initial_frontier(starts, hops, few=walkers is not None and walkers <= FEW_WALKERS)
         else:
             frontier = _next_frontier(_live(spark.read.parquet(state["ends"][-1])), spec)
             if state["stopped"]:

@@ -84,7 +84,7 @@ def advance_frontier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     starts = sample_starts(g.vertices, g.hops, DEFAULT_WALKERS, DEFAULT_SEED).select(
         "walker", F.lit(0).cast("bigint").alias("step"), "id"
     )
-    return advance_frontier(starts, g.hops, DEFAULT_SEED)
+    return advance_frontier(starts, g.hops, DEFAULT_SEED, few=True)
 
 
 # ---------------------------------------------------------------- walks without linkage

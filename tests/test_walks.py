@@ -5,7 +5,12 @@ import os
 
 import pytest
 
+from snaplink.operators import walks
+from snaplink.operators.sampling import sample_starts
+from snaplink.plans import tables
 from snaplink.plans import walk_reports as W
+from snaplink.plans.audit import Graph
+from snaplink.session import work_dir
 from tests.compare import assert_same_rows
 from tests.conftest import duck
 from tests.walk_model import Model
@@ -91,8 +96,6 @@ def test_visit_share_matches_model(spark, sf_dir, model):
 
 
 def test_large_graph_path_gives_the_same_walks(spark, sf_dir, model, monkeypatch):
-    from snaplink.operators import walks
-
     small = sorted(tuple(r) for r in W.random_walks_job(spark, sf_dir).collect())
     monkeypatch.setattr(walks, "BROADCAST_HOP_ROWS", 0)
     monkeypatch.setattr(walks, "ROWS_PER_HOP_BUCKET", 50)
@@ -101,20 +104,34 @@ def test_large_graph_path_gives_the_same_walks(spark, sf_dir, model, monkeypatch
 
 
 def test_bucketed_hops_are_pruned_at_run_time(spark, sf_dir):
-    import tempfile
-
-    from snaplink.operators import walks
-    from snaplink.operators.sampling import sample_starts
-    from snaplink.plans.audit import Graph
-    from snaplink.plans import tables
-
     g = Graph.from_components(tables.current(spark, sf_dir))
-    hops, n = walks.bucketed_hop_table(spark, g.hops, g.hops.count() * 10, tempfile.mkdtemp(prefix="hops-"))
+    hops, n = walks.bucketed_hop_table(spark, g.hops, g.hops.count() * 10, work_dir(spark, "hops-test"))
     starts = walks.single_run_starts(sample_starts(g.vertices, g.hops, 100, 42).select("walker", "id"), 42, 10)
     plan = walks._hop(walks.initial_frontier(starts, g.hops), hops, 100, n)._jdf.queryExecution().executedPlan().toString()
     assert "dynamicpruning" in plan.lower()
 
 
+def test_a_hub_lies_in_many_buckets(spark, sf_dir):
+    g = Graph.from_components(tables.current(spark, sf_dir))
+    hops, n = walks.bucketed_hop_table(spark, g.hops, 12 * walks.ROWS_PER_HOP_BUCKET, work_dir(spark, "hops-test"))
+    assert n == 13
+    sizes = [r["count"] for r in hops.where("src = 1").groupBy("_hb").count().collect()]
+    assert len(sizes) == n and max(sizes) < 3 * sum(sizes) / n
+
+
+def test_few_walkers_are_sent_to_the_hop_table(spark, sf_dir):
+    g = Graph.from_components(tables.current(spark, sf_dir))
+    path = work_dir(spark, "hops-test")
+    g.hops.write.parquet(path)
+    starts = sample_starts(g.vertices, spark.read.parquet(path), 100, 42)
+    plan = starts._jdf.queryExecution().executedPlan().toString().split("\n")
+    scans = [i for i, line in enumerate(plan) if "FileScan parquet" in line and "dst" in line]
+    assert len(scans) >= 2
+    for i in scans:  # the first thing above each scan, filters apart, is a join with the broadcast walkers
+        above = next(line for line in reversed(plan[:i]) if not any(x in line for x in ("Project", "Filter", "ColumnarToRow", "FileScan")))
+        assert "BroadcastHashJoin" in above and "LeftSemi" in above
+
+
 def test_locked_walk_rest_in_small_chunks(spark, monkeypatch):
     from tests.conftest import data_root
 
