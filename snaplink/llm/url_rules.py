@@ -51,31 +51,54 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(parts, segments), lambda t: F.length(t) > 5))
 
 
+def _token_table(sets: DataFrame) -> DataFrame:
+    """``token, pages`` of the distinct token sets ``held`` with their page counts ``n``.
+
+    Tokens that always occur on the same pages say the same, so only the first of them is kept: a
+    site whose pages share ten path segments would otherwise have a thousand combinations of these alone.
+    Which pages a token is on is told by its sets' hashes, combined to 128 bits.
+    """
+    marks = [F.bit_xor(F.xxhash64(F.lit(seed), "held")).alias(f"mark{seed}") for seed in (0, 1)]
+    distinct = sets.groupBy("held").agg(F.sum("n").alias("n"))
+    tokens = distinct.select("held", "n", F.explode("held").alias("token")).groupBy("token").agg(F.sum("n").alias("pages"), *marks)
+    return tokens.groupBy("pages", "mark0", "mark1").agg(F.min("token").alias("token")).select("token", "pages")
+
+
+def _indexed(rules: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Add each rule's rarest token as ``key``."""
+    rarest = rules.select("tokens", F.explode("tokens").alias("token")).join(tokens, "token").groupBy("tokens").agg(
+        F.min(F.struct("pages", "token"))["token"].alias("key"))
+    return rules.join(rarest, "tokens")
+
+
 def _contained(rules: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of a rule and a token set that holds all its tokens, by an index of each rule's first token."""
-    index = rules.withColumn("token", F.element_at("tokens", 1))
+    """Pairs of a rule and a token set that holds all its tokens, by the index of the rules' ``key`` tokens."""
+    index = rules.withColumn("token", F.col("key"))
     found = sets.withColumn("token", F.explode("held")).join(index, "token").drop("token")
     return found.where(F.size(F.array_except("tokens", "held")) == 0)
 
 
 def mine_url_rules(pages: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
-    """Token combinations that go with a verdict: ``tokens, verdict, confidence, support``.
+    """Token combinations that go with a verdict: ``tokens, key, verdict, confidence, support``, ``key`` being the rarest token.
 
     ``pages`` has ``tokens`` and ``verdict``, NULL where the list decides nothing.  Support is a
     share of the pages with a verdict, confidence one of all pages that hold the tokens.  A rule is left out if
     part of its tokens alone points to the same verdict with no less confidence.
     """
-    items = pages.where("verdict IS NOT NULL").select(F.concat("tokens", F.array(F.concat(F.lit(VERDICT), "verdict"))).alias("items"))
+    sets = written(pages.groupBy(F.col("tokens").alias("held"), F.col("verdict").alias("of")).agg(F.count("*").alias("n")), "url-sets")
+    tokens = written(_token_table(sets), "url-tokens")
+    kept = sets.where("of IS NOT NULL").select("*", F.explode_outer("held").alias("token")).join(
+        tokens.select("token", F.col("token").alias("item")), "token", "left").groupBy("held", "of", "n").agg(F.collect_set("item").alias("items"))
+    items = kept.select(F.concat("items", F.array(F.concat(F.lit(VERDICT), "of"))).alias("items"), F.explode(F.sequence(F.lit(1), F.col("n")))).select("items")
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
-    likely = (
+    likely = _indexed(
         model.associationRules
         .where(F.col("consequent")[0].startswith(VERDICT))
-        .select(F.sort_array("antecedent").alias("tokens"), F.substring(F.col("consequent")[0], len(VERDICT) + 1, 99).alias("verdict"), "support")
-    )
-    sets = pages.groupBy(F.col("tokens").alias("held"), F.col("verdict").alias("of")).agg(F.count("*").alias("n"))
+        .select(F.sort_array("antecedent").alias("tokens"), F.substring(F.col("consequent")[0], len(VERDICT) + 1, 99).alias("verdict"), "support"),
+        tokens)
     agreed = F.sum(F.when(F.col("of") == F.col("verdict"), F.col("n")).otherwise(0))
     rules = written(
-        _contained(likely, sets).groupBy("tokens", "verdict").agg((agreed / F.sum("n")).alias("confidence"), F.first("support").alias("support"))
+        _contained(likely, sets).groupBy("tokens", "key", "verdict").agg((agreed / F.sum("n")).alias("confidence"), F.first("support").alias("support"))
         .where(F.col("confidence") >= min_confidence), "url-rules")
     wide = rules.select(F.col("tokens").alias("held"), F.col("verdict").alias("of"), F.col("confidence").alias("reached"))
     needless = _contained(rules, wide).where(
@@ -105,7 +128,7 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], url: str = "url",
     })
     rules = mine_url_rules(judged.select(F.col("_tokens").alias("tokens"), F.col("_listed").alias("verdict")), min_support, min_confidence)
     open_sets = judged.where("_listed IS NULL").select(F.col("_tokens").alias("held")).distinct()
-    mined = _contained(rules, open_sets).groupBy("held").agg(
-        F.max(F.struct("confidence", "verdict")).alias("best")).select(F.col("held").alias("_tokens"), F.col("best.verdict").alias("_mined"))
+    mined = written(_contained(rules, open_sets).groupBy("held").agg(
+        F.max(F.struct("confidence", "verdict")).alias("best")).select(F.col("held").alias("_tokens"), F.col("best.verdict").alias("_mined")), "url-verdicts")
     return judged.join(mined, "_tokens", "left").withColumn(
         "verdict", F.coalesce("_listed", "_mined", F.lit(default))).drop("_tokens", "_listed", "_mined")

@@ -264,3 +264,18 @@ def test_tokens_match_the_tokenizers_library(spark, docs, rows):
     back.sort(key=lambda r: r["start"])
     assert [r["start"] for r in back] == np.cumsum([0, *(r["n_tokens"] for r in back)])[:-1].tolist()
     assert [r["doc_id"] or -1 for r in back] == sorted(r["doc_id"] or -1 for r in back)
+
+
+def test_pages_with_many_common_segments(spark):
+    deep = "/".join(f"part{chr(97 + i)}" for i in range(26))
+    urls = [f"http://deep.example.com/{deep}/{'en' if i % 2 else 'fr'}/{chr(97 + i % 7)}" for i in range(300)]
+    urls += [f"http://other.example.net/{deep}/en/{i}" for i in range(5)] + [None, ""]
+    listed = [url_rules.ListedRule("block", "example.com", f"/{deep}/en/"), url_rules.ListedRule("allow", "example.com")]
+    found = url_rules.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), listed).collect()
+    verdicts = collections.Counter((r["host"], r["verdict"]) for r in found)
+    assert verdicts == {("deep.example.com", "block"): 150, ("deep.example.com", "allow"): 150, ("other.example.net", "block"): 5, ("", "allow"): 2}
+
+
+def test_url_rules_without_pages(spark):
+    found = url_rules.judge_urls(spark.createDataFrame([], "url string, verdict int"), [url_rules.ListedRule("block", "com")])
+    assert found.columns == ["url", "host", "path", "rule", "verdict"] and found.count() == 0
