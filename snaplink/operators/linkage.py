@@ -11,8 +11,9 @@ the candidates.  No nested loop or Cartesian product is planned.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplink.functions.draws import MATCH, draw
@@ -31,8 +32,8 @@ OUTCOMES = ["no_match", "not_flagged", "confirmed", "unconfirmed"]
 PAIR_LIMIT = 50_000_000
 
 
-def _bucket(value, width: float):
-    q = value / F.lit(width)
+def _bucket(value, width):
+    q = value / (width if isinstance(width, Column) else F.lit(width))
     return F.floor(F.least(F.greatest(q, F.lit(-_BUCKET_LIMIT)), F.lit(_BUCKET_LIMIT))).cast("bigint")
 
 
@@ -96,29 +97,32 @@ def choose_method(left: DataFrame, right: DataFrame, threshold: float, method: s
     return ("pairs" if est <= PAIR_LIMIT else "ranks"), est
 
 
-def match_index(pairs: DataFrame, largest: int | None = None) -> DataFrame:
+def match_index(pairs: DataFrame, largest: int | None = None, keys: list[str] | None = None) -> DataFrame:
     """Number each host's matches by ``(match_value, match_id)``: adds ``idx`` and ``n_matches``.
 
-    ``largest`` is a known bound on any host's matches (such as the candidate estimate)."""
-    return dense_index(pairs, ["id"], ["match_value", "match_id"], idx_col="idx", size_col="n_matches",
+    ``largest`` is a known bound on any host's matches (such as the candidate estimate); ``keys`` tell
+    hosts apart, by default their ids."""
+    return dense_index(pairs, keys or ["id"], ["match_value", "match_id"], idx_col="idx", size_col="n_matches",
                        largest=largest)
 
 
-def pick_matches(visits: DataFrame, indexed: DataFrame, seed, step_col: str | None = "step") -> DataFrame:
+def pick_matches(visits: DataFrame, indexed: DataFrame, seed, step_col: str | None = "step",
+                 keys: list[str] | None = None) -> DataFrame:
     """Add ``n_matches`` and ``match_id`` = pick('match', id, step) among the visit's matches.
 
     ``indexed`` is the output of :func:`match_index`; ``seed`` is a number or
     a column (one seed per visit row).  Visits without matches
     get ``n_matches = 0`` and a NULL ``match_id``.
     """
-    counts = indexed.select("id", "n_matches").distinct()
+    keys = keys or ["id"]
+    counts = indexed.select(*keys, "n_matches").distinct()
     step = F.col(step_col) if step_col else F.lit(0)
-    with_n = visits.join(counts, "id", "left").withColumn("n_matches", F.coalesce("n_matches", F.lit(0)).cast("bigint"))
+    with_n = visits.join(counts, keys, "left").withColumn("n_matches", F.coalesce("n_matches", F.lit(0)).cast("bigint"))
     with_n = with_n.withColumn(
         "_idx", F.when(F.col("n_matches") > 0, draw(seed, MATCH, F.col("id"), step) % F.col("n_matches"))
     )
-    chosen = indexed.select("id", F.col("idx").alias("_idx"), "match_id")
-    return with_n.join(chosen, ["id", "_idx"], "left").drop("_idx")
+    chosen = indexed.select(*keys, F.col("idx").alias("_idx"), "match_id")
+    return with_n.join(chosen, [*keys, "_idx"], "left").drop("_idx")
 
 
 def mark_known_flagged(links: DataFrame, flagged: DataFrame, match_col: str = "match_id") -> DataFrame:
@@ -188,3 +192,43 @@ def link_visits(
     picked = picked.join(attrs, "id", "left")
     marked = mark_known_flagged(picked, baseline_vertices.where(F.col("valuable_data")))
     return classify_links(marked)
+
+
+def _sides_by_threshold(left: DataFrame, right: DataFrame, thresholds: list[float]) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join on ``(threshold, _b)`` that finds the candidates for several thresholds.
+
+    ``left`` has ``id``, ``stored_value`` and a ``threshold`` of its own in each row, one of ``thresholds``; the right side
+    is put into buckets once for each of them.
+    """
+    width = F.lit(_BUCKET_SLACK) * (F.lit(1.0) - F.col("threshold"))
+    finite = is_finite(F.col("stored_value"))
+    probe = left.where(finite & (F.col("threshold") < 1)).select("threshold", "id", F.col("stored_value").alias("value"))
+    probe = probe.withColumn("_own", _bucket(F.col("value"), width))
+    probe = probe.withColumn("_b", F.explode(F.array(F.col("_own") - 1, F.col("_own"), F.col("_own") + 1))).drop("_own")
+    usable = [F.lit(float(t)) for t in thresholds if t is not None and t < 1] or [F.lit(None).cast("double")]
+    build = right.where(finite).select(F.col("id").alias("match_id"), F.col("stored_value").alias("match_value"), F.explode(F.array(*usable)).alias("threshold"))
+    return probe, build.withColumn("_b", _bucket(F.col("match_value"), width))
+
+
+def link_visits_by_threshold(visits: DataFrame, current_vertices: DataFrame, baseline_vertices: DataFrame,
+                             thresholds: list[float], seed, method: str = "auto") -> DataFrame:
+    """:func:`link_visits` for visits that each have a ``threshold``, one of the few in ``thresholds``.
+
+    All are linked in one plan, whose size doesn't depend on how many there are.  Only if the buckets
+    hold too many candidate pairs for that is each threshold linked by rank ranges.
+    """
+    hosts = current_vertices.select("id", "stored_value", "valuable_data")
+    sides = _sides_by_threshold(visits.select("threshold", "id").distinct().join(hosts, "id"), baseline_vertices, thresholds)
+    keys, bucket = ["threshold", "id"], ["threshold", "_b"]
+    number = None
+    if method == "auto":
+        sizes = [side.groupBy(*bucket).agg(F.count("*").cast("double").alias(f"_n{i}")) for i, side in enumerate(sides)]
+        number = int(sizes[0].join(sizes[1], bucket).agg(F.sum(F.col("_n0") * F.col("_n1"))).first()[0] or 0)
+    if method == "ranks" or (number or 0) > PAIR_LIMIT:
+        parts = [link_visits(visits.where(F.col("threshold").eqNullSafe(F.lit(t))), current_vertices, baseline_vertices, t, seed, method="ranks")
+                 for t in thresholds]
+        return reduce(DataFrame.unionByName, parts)
+    pairs = sides[0].join(sides[1], bucket).where(value_similarity(F.col("value"), F.col("match_value")) > F.col("threshold"))
+    picked = pick_matches(visits, match_index(pairs.select(*keys, "match_id", "match_value"), number, keys), seed, keys=keys)
+    marked = mark_known_flagged(picked.join(hosts.drop("stored_value"), "id", "left"), baseline_vertices.where("valuable_data"))
+    return classify_links(marked)

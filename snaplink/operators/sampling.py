@@ -30,7 +30,7 @@ def hop_table(graph_vertices: DataFrame, edge_df: DataFrame) -> DataFrame:
     """
     stats = edge_df.groupBy("src").agg(
         F.count(F.lit(1)).alias("degree"), (F.min("dst") == F.max("dst")).alias("single")
-    ).persist()
+    )
     largest = stats.agg(F.max("degree")).first()[0] or 0
     vstate = (
         graph_vertices.select("id")

@@ -22,7 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplink.operators.linkage import link_visits
+from snaplink.operators.linkage import link_visits_by_threshold
 from snaplink.operators.sampling import hop_table, one_run, sample_starts_runs
 from snaplink.operators.snapshot import build_graph, edges, require_valid, vertices
 from snaplink.operators.walks import WalkSpec, merge_visits, run_walks, truncate_walks
@@ -56,6 +56,11 @@ class Graph:
             h = h.persist(StorageLevel.MEMORY_AND_DISK)
         return cls(v, e, gv, h)
 
+    def release(self) -> None:
+        """Give up cached tables, once nothing that is still to be computed reads them."""
+        for table in (self.hops, self.edges, self.vertices):
+            table.unpersist()
+
     @classmethod
     def from_tables(cls, vertex_df: DataFrame, edge_df: DataFrame) -> "Graph":
         v = vertex_df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -96,13 +101,7 @@ def audit_runs(
 
     def link(rows: DataFrame) -> DataFrame:
         rows = rows.join(params, "run")
-        parts = []
-        for t in thresholds:
-            mine = rows.where(F.col("threshold").eqNullSafe(F.lit(t)))
-            parts.append(link_visits(mine, graph.vertices, baseline_vertices, t, F.col("seed")))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+        out = link_visits_by_threshold(rows, graph.vertices, baseline_vertices, thresholds, F.col("seed"))
         return out.withColumn("stop", F.col("outcome") == "unconfirmed")
 
     walked = run_walks(spark, graph.hops, starts, run_dir, spec, stop=link, max_blocks=max_blocks)
@@ -111,6 +110,7 @@ def audit_runs(
     # link every visit once into a table of its own; cutting and merging then read that table
     linked_path = f"{run_dir}/linked-{uuid.uuid4().hex[:10]}"
     link(walked).write.mode("errorifexists").parquet(linked_path)
+    runs.unpersist()
     return truncate_walks(spark.read.parquet(linked_path))
 
 
@@ -161,5 +161,7 @@ def walk_audit(
     base_v = vertices(baseline).persist(StorageLevel.MEMORY_AND_DISK)
     graph = Graph.from_components(current)
     steps = resolve_max_steps(graph, max_steps, visit_multiple)
-    rows = audit_walks(spark, base_v, graph, threshold, walkers, steps, seed, run_dir, spec)
+    rows = audit_walks(spark, base_v, graph, threshold, walkers, steps, seed, run_dir, spec)  # written by then
+    graph.release()
+    base_v.unpersist()
     return merged_audit(rows)

@@ -284,8 +284,11 @@ def audit_settings_sweep(spark: SparkSession, baseline_v: DataFrame, graph: Grap
 
 
 def audit_settings_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit_settings_sweep(spark, _base_vertices(spark, data_dir), _current_graph(spark, data_dir),
-                                tables.settings(spark, data_dir))
+    base_v, graph = _base_vertices(spark, data_dir), _current_graph(spark, data_dir)
+    sweep = audit_settings_sweep(spark, base_v, graph, tables.settings(spark, data_dir))
+    graph.release()
+    base_v.unpersist()
+    return sweep
 
 
 def record_audit_results_job(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snaplink.operators import snapshot as snap
-from snaplink.operators.linkage import link_visits
+from snaplink.operators.linkage import link_visits, link_visits_by_threshold
 from snaplink.plans import linkage_reports as L
 from snaplink.plans import tables
 from tests.compare import normalise
@@ -41,6 +41,28 @@ def test_picks_agree(spark, folder):
     assert _rows(by_ranks) == _rows(by_pairs)
 
 
+@pytest.mark.parametrize("method", ["auto", "ranks"])
+def test_thresholds_together_link_as_each_alone(spark, folder, method):
+    b, c = snap.vertices(tables.baseline(spark, folder)), snap.vertices(tables.current(spark, folder))
+    thresholds = [0.999, 0.99, 1.0, float("nan"), 0.9999]
+    visits = c.select("id", F.lit(3).cast("bigint").alias("step"), F.explode(F.array(*map(F.lit, thresholds))).alias("threshold"))
+    cols = ["step", "id", "threshold", "n_matches", "match_id", "match_flagged", "outcome"]
+    alone = [link_visits(visits.where(F.col("threshold").eqNullSafe(F.lit(t))), c, b, t, 42).select(*cols) for t in thresholds]
+    together = link_visits_by_threshold(visits, c, b, thresholds, 42, method).select(*cols)
+    assert _rows(together) == sorted([r for part in alone for r in _rows(part)], key=repr)
+
+
+def test_one_plan_for_any_number_of_thresholds(spark, folder):
+    b, c = snap.vertices(tables.baseline(spark, folder)), snap.vertices(tables.current(spark, folder))
+
+    def joins(thresholds):
+        visits = c.select("id", F.lit(0).alias("step"), F.explode(F.array(*map(F.lit, thresholds))).alias("threshold"))
+        linked = link_visits_by_threshold(visits, c, b, thresholds, 42)
+        return linked._jdf.queryExecution().optimizedPlan().toString().count("Join ")
+
+    assert joins([0.999, 0.99]) == joins([0.999, 0.99, 0.95, 0.9995, 0.9999, 0.98])
+
+
 def test_estimate_bounds_the_pairs(spark, folder):
     from snaplink.operators.linkage import candidate_pair_estimate, similarity_join
 
