@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from snaplink.functions.similarity import is_finite, value_similarity
 from snaplink.operators import snapshot as snap
+from snaplink.operators.repair import FIELDS, repaired_records
 from snaplink.plans import tables
 from snaplink.plans.oracle import BOTH_EDGES, BOTH_VERTICES, edges_cte, graph_cte, vertices_cte
 from snaplink.session import work_dir
@@ -677,3 +678,32 @@ FROM g LEFT JOIN od ON g.id = od.id LEFT JOIN idg ON g.id = idg.id)"""
 
 
 LOAD_SNAPSHOT_SQL = _load_sql("baseline_snapshot", "baseline") + "\nUNION ALL\n" + _load_sql("current_snapshot", "current")
+
+
+def repair_snapshot_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write both snapshots' repaired host records with all node fields, and return what most reports need of them."""
+    out_dir = out_dir or work_dir(spark, "repaired-hosts")
+    repaired = _stack([repaired_records(c).select(F.lit(name).alias("snapshot"), "*") for name, c in _both(spark, data_dir)])
+    repaired.write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir).select(
+        "snapshot", "id", "stored_value", F.coalesce("valuable_data", F.lit(False)).alias("valuable_data"), "copies", "restored")
+
+
+def _repair_sql(table: str, name: str) -> str:
+    fields = ", ".join(FIELDS)
+
+    def side(end: str) -> str:
+        parts = ", ".join(f"{end}_node.{c}" for c in FIELDS)
+        return f"""SELECT {end}_id, {parts}, false FROM d
+      WHERE kind = 'edge' AND {end}_id IS NOT NULL AND {end}_node IS NOT NULL AND coalesce({end}_node.id = {end}_id, true)"""
+
+    return f"""(WITH d AS (SELECT DISTINCT * FROM {table}),
+r AS (SELECT id, {fields}, true AS node FROM d WHERE kind = 'node' AND id IS NOT NULL
+      UNION ALL {side("from")}
+      UNION ALL {side("to")}),
+n AS (SELECT id, {fields}, bool_or(node) AS node, count(*) FILTER (WHERE NOT node) AS copies FROM r GROUP BY id, {fields})
+SELECT '{name}' AS snapshot, id, stored_value, coalesce(valuable_data, false) AS valuable_data, copies, NOT node AS restored FROM n
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY node DESC, copies DESC, stored_value NULLS LAST, coalesce(valuable_data, false)) = 1)"""
+
+
+REPAIR_SNAPSHOT_SQL = _repair_sql("baseline_snapshot", "baseline") + "\nUNION ALL\n" + _repair_sql("current_snapshot", "current")

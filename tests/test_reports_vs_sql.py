@@ -2,8 +2,10 @@
 
 import pytest
 
+from snaplink.operators.repair import repaired_records
 from snaplink.plans import linkage_reports as L
 from snaplink.plans import snapshot_reports as S
+from snaplink.schema import COMPONENT_SCHEMA
 from tests.compare import assert_same_rows
 from tests.conftest import duck
 
@@ -29,6 +31,7 @@ CASES = {
     "endpoint_copy_check": (S.endpoint_copy_check_job, S.ENDPOINT_COPY_CHECK_SQL),
     "quarantine_components": (S.quarantine_components_job, S.QUARANTINE_COMPONENTS_SQL),
     "load_snapshot": (S.load_snapshot_job, S.LOAD_SNAPSHOT_SQL),
+    "repair_snapshot": (S.repair_snapshot_job, S.REPAIR_SNAPSHOT_SQL),
     "similarity_join": (L.similarity_join_job, L.SIMILARITY_JOIN_SQL),
     "mark_known_flagged": (L.mark_known_flagged_job, L.MARK_KNOWN_FLAGGED_SQL),
     "sample_match": (L.sample_match_job, L.SAMPLE_MATCH_SQL),
@@ -51,3 +54,18 @@ def test_report_matches_sql(spark, sf_dir, name):
 def test_report_matches_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, odd_dir), duck(odd_dir), sql)
+
+
+def test_repair_prefers_confirmed_rows_and_restores_missing_hosts(spark):
+    """Hosts made up for the test: two rows for host 1, none for host 2, and copies that name another host."""
+    def node(i, value, flag=None):
+        return (i, None, None, None, None, None, None, None, value, flag)
+
+    def edge(start, end, start_copy, end_copy, cost):
+        return ("edge", *[None] * 11, start_copy, end_copy, start, end, None, cost)
+
+    nothing = (None,) * 7
+    rows = [("node", *node(1, 5.0), *nothing), ("node", *node(1, 3.0), *nothing), ("node", *node(3, 1.0, True), *nothing)]
+    rows += [edge(1, 2, node(1, 5.0), node(2, 7.0, True), 0.1)] * 2 + [edge(1, 2, node(None, 5.0), node(2, 8.0), 0.2), edge(2, 3, node(2, 8.0), node(4, 1.0), 0.3)]
+    got = repaired_records(spark.createDataFrame(rows, COMPONENT_SCHEMA)).select("id", "stored_value", "valuable_data", "copies", "restored")
+    assert sorted(map(tuple, got.collect())) == [(1, 5.0, None, 2, False), (2, 8.0, None, 2, True), (3, 1.0, True, 0, False)]
