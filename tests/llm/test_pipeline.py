@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from snaplink.llm.groups import written
@@ -25,3 +26,14 @@ def test_stages_accept_an_empty_table(spark, sf_dir):
     for name, stage in corpus_pipeline.STAGES:
         docs = written(stage(spark, docs, sf_dir), name)
         assert docs.count() == 0
+
+
+def test_columns_with_names_that_operators_use_stay_as_they_are(spark, sf_dir):
+    clashing = ["doc_key", "shard", "n_lines", "n_words", "failed_rules", "first"]
+    docs = spark.read.parquet(os.path.join(sf_dir, "documents.parquet"))
+    docs = docs.withColumns({c: F.concat(F.lit(c), F.col("doc_id").cast("string")) for c in clashing})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        columns, docs = docs.columns, written(stage(spark, docs, sf_dir), name)
+        assert docs.columns == columns and docs.count() > 0
+        assert docs.where(" OR ".join(f"{c} IS NULL OR {c} != concat('{c}', doc_id)" for c in clashing)).isEmpty()
+        assert docs.where("n_chars != length(text)").isEmpty()
