@@ -4,6 +4,7 @@ import datetime
 import os
 
 import pytest
+from pyspark.sql import Row
 
 from snaplink.operators import changes as ch
 from snaplink.operators import snapshot as snap
@@ -12,6 +13,7 @@ from snaplink.plans import tables
 from snaplink.plans import change_reports as C
 from tests.compare import assert_same_rows
 from tests.conftest import data_root, duck
+from tests.walk_model import Model
 
 CASES = {
     "apply_topology_changes": (C.apply_topology_changes_job, C.APPLY_TOPOLOGY_CHANGES_SQL),
@@ -58,3 +60,15 @@ def test_periods_of_a_key_that_spans_many_slices(spark):
             want.append(("hot", version, at, None, state))
     got = validity_periods(spark.createDataFrame(rows, "k string, at bigint, state int"), "k", "at", "state", partitions=7)
     assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, [*want, ("b", 1, 5, None, 1)]))
+
+
+def test_changed_nodes_are_relinked_as_in_the_model(spark, sf_dir):
+    model = Model(os.path.join(sf_dir, "baseline_snapshot.parquet"), os.path.join(sf_dir, "current_snapshot.parquet"))
+    want = []
+    for node, value, flagged, changed in duck(sf_dir).execute(C.APPLY_TOPOLOGY_CHANGES_SQL).fetchall():
+        if changed:
+            model.cur[node] = (value, flagged)
+            want.append((node, *model.link(node, 0, 0.999, 42)))
+    got = C.relink_changed_nodes_job(spark, sf_dir)
+    assert got.columns == ["id", "match_id", "outcome"]
+    assert len(want) > 50 and sorted(got.collect(), key=repr) == sorted((Row(id=a, match_id=b, outcome=c) for a, b, c in want), key=repr)

@@ -192,3 +192,14 @@ def test_audit_after_changes_matches_model_on_merged_snapshot(spark, sf_dir):
     c = collections.Counter(o for *_, o in visits)
     row = C.audit_after_changes_job(spark, sf_dir).first()
     assert tuple(row) == (len(visits), c["confirmed"], c["unconfirmed"], c["not_flagged"], c["no_match"])
+
+
+def test_walk_paths_match_model(spark, sf_dir, model):
+    cap, want = 2 * len(model.cur), []
+    for walker, (origin, rows) in model.audit().items():
+        last_step, _, _, last = rows[-1]
+        ended = "unconfirmed" if last == "unconfirmed" else "max_steps" if last_step == cap else "dead_end"
+        want.append((walker, origin, [v for _, v, _, _ in rows], len(rows), sum(r[3] == "confirmed" for r in rows), ended))
+    got = W.walk_paths_job(spark, sf_dir)
+    assert got.columns == ["walker", "origin", "path", "length", "confirmed", "ended_by"]
+    assert sorted(map(tuple, got.collect())) == sorted(want)
