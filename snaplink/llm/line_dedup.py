@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplink.llm.groups import written
+from snaplink.llm.source_mixing import stream_starts
 
 WHITE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -101,21 +102,27 @@ def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
         prints.select(order.alias("doc"), "content", "n").join(heads, "content").where("doc > head")
         .select("doc.doc_key", F.array(F.struct(F.lit(0).alias("low"), F.col("n").alias("high"))).alias("runs")).distinct(), "copies")
 
-    chosen = prints.join(copies.select("doc_key"), "doc_key", "left_anti").select("doc_key", "n", F.inline(F.arrays_zip("at", "hash")))
-    chosen = written(chosen, "chosen")
+    singles = written(prints.join(copies.select("doc_key"), "doc_key", "left_anti"), "singles")
+    chosen = written(singles.select("doc_key", F.inline(F.arrays_zip("at", "hash"))), "chosen")
     shared = chosen.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash")
-    near = chosen.join(shared, "hash").groupBy("doc_key").agg(F.first("n").alias("n"), F.sort_array(F.collect_set("at")).alias("places"))
+    near = chosen.join(shared, "hash").groupBy("doc_key").agg(F.sort_array(F.collect_set("at")).alias("places"))
+    # The words before a document in the corpus, so that one number tells which of two windows comes first.
+    starts = stream_starts(singles.select(F.lit("").alias("source"), F.col("doc_id").isNull().alias("none"), "doc_id", "doc_key",
+                                          F.col("n").cast("bigint").alias("size")).distinct(), ["none"])
+    near = written(near.join(starts.select("doc_key", "start", "size"), "doc_key"), "near")
+
     before = min_words - min(GRAM_WORDS, min_words)
-    starts = F.array_distinct(F.flatten(F.transform("places", lambda at: F.sequence(
-        F.greatest(at - before, F.lit(0)), F.least(at, F.col("n") - min_words)))))
+    places = F.array_distinct(F.flatten(F.transform("places", lambda at: F.sequence(
+        F.greatest(at - before, F.lit(0)), F.least(at, F.col("size").cast("int") - min_words)))))
     windows = written(
-        docs.join(near, "doc_key").select(order.alias("doc"), F.explode(_let(_word_hashes("text"), lambda h: F.transform(
-            starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(h, i + 1, min_words)).alias("words"))))).alias("w"))
-        .select(F.struct("doc", "w.at").alias("place"), "w.words"), "windows")
-    firsts = windows.groupBy("words").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last").drop("last")
-    later = windows.join(firsts, "words").where("place > first")
-    found = later.groupBy("place.doc.doc_key").agg(F.sort_array(F.collect_set("place.at")).alias("starts"))
-    return found.select("doc_key", _merged(F.col("starts"), min_words).alias("runs")).union(copies)
+        docs.join(near, "doc_key").select("start", F.explode(_let(_word_hashes("text"), lambda h: F.transform(
+            places, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(h, i + 1, min_words)).alias("words"))))).alias("w"))
+        .select("start", "w.at", "w.words"), "windows")
+    place = F.col("start") + F.col("at")
+    firsts = windows.groupBy("words").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").drop("last")
+    later = windows.join(firsts, "words").where(place > F.col("first"))
+    found = later.groupBy("start").agg(F.sort_array(F.collect_set("at")).alias("found")).join(near.select("doc_key", "start"), "start")
+    return found.select("doc_key", _merged(F.col("found"), min_words).alias("runs")).union(copies)
 
 
 def _kept_text(text: Column, runs: Column) -> Column:

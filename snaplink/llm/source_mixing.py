@@ -117,7 +117,7 @@ def deal_blocks(quotas: dict[str | None, SourceQuota], parts: dict[str | None, i
             quota.bounds = np.concatenate([[0], np.cumsum(counts)])
 
 
-def _stream_starts(sizes: DataFrame, first: Sequence[str] = ()) -> DataFrame:
+def stream_starts(sizes: DataFrame, first: Sequence[str] = ()) -> DataFrame:
     """Add ``start``, the words before each document in its source's stream, without gathering a source in one task.
 
     The stream is ordered by the columns ``first``, then by id and key.
@@ -146,7 +146,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float], shards: int = 64, seed:
     sizes = docs.select(
         F.col(doc_id).alias("doc_id"), F.xxhash64(doc_id, text).alias("doc_key"), F.col(source).cast("string").alias("source"),
         F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint").alias("size"))
-    placed = written(_stream_starts(sizes), "stream")
+    placed = written(stream_starts(sizes), "stream")
     totals = {r["source"]: r["n"] for r in placed.groupBy("source").agg(F.sum("size").alias("n")).collect()}
     quotas = plan_sources(totals, weights, seed, block)
     kind = placed.schema["doc_id"].dataType.simpleString()
@@ -165,7 +165,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float], shards: int = 64, seed:
                                              ["doc_id", "doc_key", "source", "size", "block_place", "rest"])
 
     ordered = placed.mapInArrow(places, f"doc_id {kind}, doc_key bigint, source string, size bigint, block_place bigint, rest bigint")
-    ordered = written(_stream_starts(ordered, ["block_place"]), "ordered")
+    ordered = written(stream_starts(ordered, ["block_place"]), "ordered")
     ends = ordered.where("size > 0").groupBy("source").agg(F.max(F.when(F.col("start") < F.col("rest"), F.col("block_place") + 1)).alias("n"))
     deal_blocks(quotas, {r["source"]: r["n"] or 0 for r in ends.collect()}, shards, seed)
 
