@@ -82,10 +82,15 @@ def apply_topology_changes(vertex_df: DataFrame, changes: DataFrame, as_of=None)
     return apply_node_winners(vertex_df, winning_node_changes(node_changes(changes, as_of)))
 
 
+def edge_changes(changes: DataFrame) -> DataFrame:
+    """Applicable edge changes, each once."""
+    c = distinct_changes(changes)
+    return c.where(c.op_norm.isin(*EDGE_OPS) & F.col("from_id").isNotNull() & F.col("to_id").isNotNull())
+
+
 def edge_change_counts(changes: DataFrame) -> DataFrame:
     """``(src, dst, adds, removes)`` of applicable edge changes, each change counted once."""
-    c = distinct_changes(changes)
-    c = c.where(c.op_norm.isin(*EDGE_OPS) & F.col("from_id").isNotNull() & F.col("to_id").isNotNull())
+    c = edge_changes(changes)
     return c.groupBy(F.col("from_id").alias("src"), F.col("to_id").alias("dst")).agg(
         F.count_if(F.col("op_norm") == "edge_add").alias("adds"),
         F.count_if(F.col("op_norm") == "edge_remove").alias("removes"),

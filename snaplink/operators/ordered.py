@@ -42,6 +42,16 @@ def session_starts(df: DataFrame, key: str, ts: str, gap_seconds: int, partition
     return s.drop("_slice", "_prev", "_carry_prev", "_starts", "_start_ts", "_local_start", "_carry_start")
 
 
+def running_totals(df: DataFrame, key: str, at: str, amount: str, partitions: int | None = None) -> DataFrame:
+    """``(key, at, total)``: what a key's ``amount`` adds up to by each of its moments, rows at that moment included."""
+    s = _sliced(df.groupBy(key, at).agg(F.sum(amount).alias("_sum")), key, at, partitions)
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = s.groupBy("_slice", key).agg(F.sum("_sum").alias("_part"))
+    before = before.select("_slice", key, F.coalesce(F.sum("_part").over(earlier), F.lit(0)).alias("_before"))
+    so_far = F.sum("_sum").over(Window.partitionBy("_slice", key).orderBy(at))
+    return s.join(before, ["_slice", key]).select(key, at, (F.col("_before") + so_far).alias("total"))
+
+
 def validity_periods(df: DataFrame, key: str, at: str, state: str, partitions: int | None = None) -> DataFrame:
     """``(key, version, from, to, state)``: the longest periods in which a key's state stays the same.
 
