@@ -24,7 +24,7 @@ WHITE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 GRAM_WORDS = 8  # words in a run that can be a fingerprint
 ANCHOR = 8  # one word in so many is an anchor
-THINNINGS = 3
+THINNINGS = 6
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -102,13 +102,13 @@ def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
         prints.select(order.alias("doc"), "content", "n").join(heads, "content").where("doc > head")
         .select("doc.doc_key", F.array(F.struct(F.lit(0).alias("low"), F.col("n").alias("high"))).alias("runs")).distinct(), "copies")
 
-    singles = written(prints.join(copies.select("doc_key"), "doc_key", "left_anti"), "singles")
-    chosen = written(singles.select("doc_key", F.inline(F.arrays_zip("at", "hash"))), "chosen")
+    chosen = prints.select("doc_key", "at", "hash").join(copies.select("doc_key"), "doc_key", "left_anti")
+    chosen = written(chosen.select("doc_key", F.inline(F.arrays_zip("at", "hash"))), "chosen")
     shared = chosen.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash")
     near = chosen.join(shared, "hash").groupBy("doc_key").agg(F.sort_array(F.collect_set("at")).alias("places"))
     # The words before a document in the corpus, so that one number tells which of two windows comes first.
-    starts = stream_starts(singles.select(F.lit("").alias("source"), F.col("doc_id").isNull().alias("none"), "doc_id", "doc_key",
-                                          F.col("n").cast("bigint").alias("size")).distinct(), ["none"])
+    starts = stream_starts(prints.select(F.lit("").alias("source"), F.col("doc_id").isNull().alias("none"), "doc_id", "doc_key",
+                                         F.col("n").cast("bigint").alias("size")).distinct(), ["none"])
     near = written(near.join(starts.select("doc_key", "start", "size"), "doc_key"), "near")
 
     before = min_words - min(GRAM_WORDS, min_words)
