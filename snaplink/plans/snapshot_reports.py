@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplink.functions.similarity import is_finite, value_similarity
+from snaplink.operators import anonymize
 from snaplink.operators import snapshot as snap
 from snaplink.operators.repair import FIELDS, repaired_records
 from snaplink.plans import tables
@@ -707,3 +708,30 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY node DESC, copies DESC, stor
 
 
 REPAIR_SNAPSHOT_SQL = _repair_sql("baseline_snapshot", "baseline") + "\nUNION ALL\n" + _repair_sql("current_snapshot", "current")
+
+
+# ---------------------------------------------------------------- publishing
+
+
+def release_anonymous_snapshot_job(spark: SparkSession, data_dir: str, release_dir: str | None = None,
+                                   identities_dir: str | None = None) -> DataFrame:
+    """Publish the current graph under new ids and with values that at least 5 hosts share.
+
+    ``release_dir`` gets nodes (new id, coarse value) and edges (new ids, repeats kept), sorted so that the order of
+    rows tells nothing either.  ``identities_dir`` gets the table of ids and new ids, which must not be published.
+    Returns every vertex's id, new id and released value, read from both.
+    """
+    c = tables.current(spark, data_dir)
+    v, e = snap.vertices(c), snap.edges(c)
+    graph = snap.build_graph(v, e)
+    release_dir, identities_dir = release_dir or work_dir(spark, "release"), identities_dir or work_dir(spark, "identities")
+    anonymize.new_ids(graph).write.mode("errorifexists").parquet(identities_dir)
+    ids = spark.read.parquet(identities_dir)
+    nodes = ids.join(anonymize.coarse_values(graph), "id", "left").select("released_id", "released_value")
+    nodes.orderBy("released_id").write.mode("errorifexists").parquet(f"{release_dir}/nodes")
+    links = e.select("src", "dst")
+    for end in ("src", "dst"):
+        links = links.join(ids.select(F.col("id").alias(end), F.col("released_id").alias(f"released_{end}")), end)
+    links = links.select("released_src", "released_dst").orderBy("released_src", "released_dst")
+    links.write.mode("errorifexists").parquet(f"{release_dir}/edges")
+    return ids.join(spark.read.parquet(f"{release_dir}/nodes"), "released_id").select("id", "released_id", "released_value")
