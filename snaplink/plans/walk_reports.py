@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from snaplink.functions.draws import HOP
 from snaplink.operators import snapshot as snap
-from snaplink.operators.linkage import OUTCOMES
+from snaplink.operators.graph_algorithms import _save, reachable
+from snaplink.operators.linkage import OUTCOMES, link_visits
+from snaplink.operators.placement import place_monitors
 from snaplink.operators.sampling import (
+    hop_table,
     sample_neighbor,
     sample_starts,
     sample_starts_runs,
@@ -426,3 +429,42 @@ SELECT step, count(*) AS visits, count(*) FILTER (WHERE outcome = 'confirmed') A
 WALK_AUDIT_SUMMARY_SQL = f"""WITH RECURSIVE {_AUDIT_CTE}
 SELECT count(*) FILTER (WHERE outcome = 'confirmed') AS confirmed,
        count(*) FILTER (WHERE outcome = 'unconfirmed') AS unconfirmed FROM visits"""
+
+
+# ---------------------------------------------------------------- monitors
+
+MONITORS = 20
+
+
+def attack_visits(spark: SparkSession, graph: Graph, baseline_vertices: DataFrame, threshold: float, walkers: int,
+                  max_steps: int, seed: int, run_dir: str) -> DataFrame:
+    """``(walker, step, id)`` of the audit's walks that reach a confirmed visit, up to and including the first one.
+
+    A flagged vertex with a match settles a walk, as its visit is either confirmed or unconfirmed.  So
+    walks need no edges out of such vertices, nor out of vertices that lead to none, where a walk would go on to its step cap.
+    """
+    flagged = graph.vertices.where("valuable_data").select("id", F.lit(0).cast("bigint").alias("step"))
+    settling = link_visits(flagged, graph.vertices, baseline_vertices, threshold, seed).where("match_id IS NOT NULL").select("id")
+    settling = _save(spark, settling, f"{run_dir}/settling")
+    backwards = graph.edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    leading = reachable(spark, backwards, settling, f"{run_dir}/leading").join(settling, "id", "left_anti")
+    hops = hop_table(graph.graph_vertices, graph.edges.join(leading.withColumnRenamed("id", "src"), "src", "left_semi"))
+    starts = sample_starts(graph.vertices, graph.hops, walkers, seed).select("walker", "id")
+    hops.persist()
+    rows = _save(spark, random_walks(spark, hops, starts, max_steps, seed, f"{run_dir}/walks"), f"{run_dir}/visits")
+    hops.unpersist()
+    settled = link_visits(rows.join(settling, "id", "left_semi"), graph.vertices, baseline_vertices, threshold, seed)
+    return rows.join(settled.where("outcome = 'confirmed'").select("walker"), "walker", "left_semi")
+
+
+def monitor_placement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 hosts whose monitors would stop most attacks, among as many walks as there are hosts.
+
+    An attack is a walk with a confirmed visit; a monitor stops it when the walk comes by no later than that visit.
+    """
+    graph = _current_graph(spark, data_dir)
+    hosts, run_dir = graph.vertices.count(), work_dir(spark, "monitors")
+    visits = attack_visits(spark, graph, _base_vertices(spark, data_dir), DEFAULT_THRESHOLD, hosts, 2 * hosts, DEFAULT_SEED, run_dir)
+    found = place_monitors(spark, visits, MONITORS, run_dir)
+    graph.release()
+    return found
