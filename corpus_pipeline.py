@@ -20,7 +20,8 @@ READ = ["doc_id", "source", "text"]  # what the operators read; they may add col
 
 def _packed(docs: DataFrame) -> DataFrame:
     """The columns in ``READ``, with all others in one that no operator's columns can clash with."""
-    return docs.select(*READ, F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in READ]).alias("_others"))
+    read = [c for c in READ if c in docs.columns]
+    return docs.select(*read, F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in READ]).alias("_others"))
 
 
 def _unpacked(kept: DataFrame, docs: DataFrame, text_changed: bool = False) -> DataFrame:
