@@ -29,6 +29,22 @@ def test_counts_agree(spark, folder, threshold):
     assert _rows(L.match_counts(c, b, threshold, "ranks")) == _rows(L.match_counts(c, b, threshold, "pairs"))
 
 
+def test_all_thresholds_are_counted_in_one_sort(spark):
+    values = [0.0, 0.1, 0.3 - 0.2, 1e-20, -0.0, 1.1, 1.0, 0.9, 999.9, 1000.0, 1e300, float("nan"), None] * 3
+    hosts = spark.createDataFrame([(i, v, i % 2 == 0) for i, v in enumerate(values)], "id bigint, stored_value double, valuable_data boolean")
+    thresholds = [0.9, 0.99, 0.0, 1.0, -1e9, 1 - 2**-53]
+    finite = [(v, i % 2 == 0) for i, v in enumerate(values) if v is not None and v == v]
+    want = []
+    for t in thresholds:
+        found = [(flag, [f for y, f in finite if 1 - abs(y - x) > t]) for x, flag in finite]
+        rates = [sum(m) / len(m) for flag, m in found if flag and m]
+        want.append((t, sum(len(m) for _, m in found), len(values) - sum(bool(m) for _, m in found), sum(rates, 0.0), len(rates) - sum(rates, 0.0)))
+    result = L.threshold_sensitivity(hosts, hosts, thresholds)
+    assert _rows(result) == normalise(want)
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") <= 4
+
+
 def test_picks_agree(spark, folder):
     b = snap.vertices(tables.baseline(spark, folder))
     c = snap.vertices(tables.current(spark, folder))
