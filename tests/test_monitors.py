@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from snaplink.operators import placement
 from snaplink.operators.placement import place_monitors
 from snaplink.plans import walk_reports as W
 from snaplink.session import work_dir
@@ -31,6 +32,14 @@ def test_choices_and_ties(spark):
     assert place_monitors(spark, visits.limit(0), 20, work_dir(spark, "monitors-test")).count() == 0
 
 
+def test_few_candidates_give_the_same_choices_from_one_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(placement, "CANDIDATES", 2)
+    attacks = {1: {5, 7}, 2: {5, 7}, 3: {7, 9}, 4: {5, 9}, 5: {2}, 6: {1}}
+    visits = spark.createDataFrame([(w, v) for w, vs in attacks.items() for v in vs], "walker bigint, id bigint")
+    assert [tuple(r) for r in place_monitors(spark, visits, 20, str(tmp_path)).collect()] == placed(attacks, 20)
+    assert [folder.name for folder in tmp_path.iterdir()] == ["attacks"]
+
+
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
 def test_monitor_placement(spark, request, folder):
     d = request.getfixturevalue(folder)
