@@ -243,10 +243,16 @@ def resume_walk_audit_job(spark: SparkSession, data_dir: str, run_dir: str | Non
                           blocks_per_call: int = 3) -> DataFrame:
     """The audit run in short calls of a few blocks each, every call resuming the last one."""
     run_dir = run_dir or work_dir(spark, "resumable-audit")
-    while True:
-        rows, _ = audit_rows(spark, data_dir, run_dir=run_dir, max_blocks=blocks_per_call)
-        if rows is not None:
-            return merged_audit(rows)
+    baseline, current = tables.baseline(spark, data_dir), tables.current(spark, data_dir)
+    snap.require_valid(baseline, "baseline")
+    snap.require_valid(current, "current")
+    graph, base_v = Graph.from_components(current), _base_vertices(spark, data_dir)  # once for all calls
+    steps, rows = resolve_max_steps(graph, None, 2), None
+    while rows is None:
+        rows = audit_walks(spark, base_v, graph, max_steps=steps, run_dir=run_dir, max_blocks=blocks_per_call)
+    graph.release()
+    base_v.unpersist()
+    return merged_audit(rows)
 
 
 # ---------------------------------------------------------------- several audits at once
