@@ -30,6 +30,8 @@ OUTCOMES = ["no_match", "not_flagged", "confirmed", "unconfirmed"]
 
 # Above this many candidate pairs, counts and picks use rank ranges instead of listing pairs.
 PAIR_LIMIT = 50_000_000
+# Few bytes can make many pairs, so tasks are planned by the pairs they make.
+PAIRS_PER_TASK = 500_000
 
 
 def _bucket(value, width):
@@ -220,15 +222,23 @@ def link_visits_by_threshold(visits: DataFrame, current_vertices: DataFrame, bas
     hosts = current_vertices.select("id", "stored_value", "valuable_data")
     sides = _sides_by_threshold(visits.select("threshold", "id").distinct().join(hosts, "id"), baseline_vertices, thresholds)
     keys, bucket = ["threshold", "id"], ["threshold", "_b"]
-    number = None
+    number = largest = None
     if method == "auto":
         sizes = [side.groupBy(*bucket).agg(F.count("*").cast("double").alias(f"_n{i}")) for i, side in enumerate(sides)]
-        number = int(sizes[0].join(sizes[1], bucket).agg(F.sum(F.col("_n0") * F.col("_n1"))).first()[0] or 0)
+        found = sizes[0].join(sizes[1], bucket).agg(F.sum(F.col("_n0") * F.col("_n1")), F.max("_n1")).first()
+        number, largest = int(found[0] or 0), 3 * int(found[1] or 0)  # a host looks into three buckets
     if method == "ranks" or (number or 0) > PAIR_LIMIT:
         parts = [link_visits(visits.where(F.col("threshold").eqNullSafe(F.lit(t))), current_vertices, baseline_vertices, t, seed, method="ranks")
                  for t in thresholds]
         return reduce(DataFrame.unionByName, parts)
-    pairs = sides[0].join(sides[1], bucket).where(value_similarity(F.col("value"), F.col("match_value")) > F.col("threshold"))
-    picked = pick_matches(visits, match_index(pairs.select(*keys, "match_id", "match_value"), number, keys), seed, keys=keys)
+    tasks = (number or 0) // PAIRS_PER_TASK
+
+    def dealt(table: DataFrame, by: list[str]) -> DataFrame:
+        return table.repartition(tasks, *by) if tasks > 1 else table
+
+    pairs = dealt(sides[0], bucket).join(dealt(sides[1], bucket), bucket).where(
+        value_similarity(F.col("value"), F.col("match_value")) > F.col("threshold"))
+    pairs = dealt(pairs.select(*keys, "match_id", "match_value"), keys)
+    picked = pick_matches(visits, match_index(pairs, largest, keys), seed, keys=keys)
     marked = mark_known_flagged(picked.join(hosts.drop("stored_value"), "id", "left"), baseline_vertices.where("valuable_data"))
     return classify_links(marked)

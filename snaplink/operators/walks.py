@@ -42,7 +42,7 @@ BROADCAST_HOP_ROWS = 2_000_000
 # Beyond it, the hop table is written partitioned by a hash bucket of ``(src, idx)``, about this many
 # rows per bucket, so that dynamic partition pruning reads only the buckets of the walkers' next
 # hops.  The frontier is broadcast to each hop's join if it has few enough walkers.
-ROWS_PER_HOP_BUCKET = 1_000_000
+ROWS_PER_HOP_BUCKET = 100_000
 MAX_HOP_BUCKETS = 65_536
 
 
@@ -188,13 +188,14 @@ def _block_rows(frontier: DataFrame) -> DataFrame:
     walked = walked.where(F.col("step") > F.col("emitted")).select("run", "walker", "step", "id")
     locked = frontier.where(F.col("_locked") & (F.col("step") < F.col("max_steps")))
     # the rest of a locked walk can be as long as the step cap: cut it into chunks of steps
-    # spread over tasks first, then expand each chunk
+    # spread over tasks first, then expand each chunk; without a number of tasks the few chunks would be joined into one again
+    tasks = int(frontier.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunk = F.lit(TAIL_CHUNK).cast("bigint")
     left = F.col("max_steps") - F.col("step")
     chunks = locked.select(
         "run", "walker", "step", "max_steps", "_cycle",
         F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((left - 1) / chunk).cast("bigint"))).alias("_c"),
-    ).repartition("run", "walker", "_c")
+    ).repartition(tasks, "run", "walker", "_c")
     rest = chunks.select(
         "run",
         "walker",

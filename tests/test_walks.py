@@ -203,3 +203,12 @@ def test_walk_paths_match_model(spark, sf_dir, model):
     got = W.walk_paths_job(spark, sf_dir)
     assert got.columns == ["walker", "origin", "path", "length", "confirmed", "ended_by"]
     assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_rest_of_a_locked_walk_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(walks, "TAIL_CHUNK", 10)
+    end = spark.createDataFrame([(0, 1, 0, 0, -1, 500, [7], [7, 8], True)], "run bigint, walker bigint, step bigint, base bigint, emitted bigint, "
+                                "max_steps bigint, path array<bigint>, _cycle array<bigint>, _locked boolean")
+    rows = walks._block_rows(end).selectExpr("step", "id", "spark_partition_id() AS task").collect()
+    assert sorted((r["step"], r["id"]) for r in rows) == [(k, 7 + k % 2) for k in range(501)]
+    assert len({r["task"] for r in rows}) > 4
