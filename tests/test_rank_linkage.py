@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from snaplink.operators import linkage
 from snaplink.operators import snapshot as snap
 from snaplink.operators.linkage import link_visits, link_visits_by_threshold
 from snaplink.plans import linkage_reports as L
@@ -68,6 +69,15 @@ def test_thresholds_together_link_as_each_alone(spark, folder, method):
     assert _rows(together) == sorted([r for part in alone for r in _rows(part)], key=repr)
 
 
+def test_matches_dealt_over_tasks_are_picked_alike(spark, folder, monkeypatch):
+    b, c = snap.vertices(tables.baseline(spark, folder)), snap.vertices(tables.current(spark, folder))
+    visits = c.select("id", F.lit(3).cast("bigint").alias("step"), F.explode(F.array(F.lit(0.999), F.lit(0.99))).alias("threshold"))
+    cols = ["step", "id", "threshold", "n_matches", "match_id", "match_flagged", "outcome"]
+    want = _rows(link_visits_by_threshold(visits, c, b, [0.999, 0.99], 42).select(*cols))
+    monkeypatch.setattr(linkage, "PAIRS_PER_TASK", 100)
+    assert _rows(link_visits_by_threshold(visits, c, b, [0.999, 0.99], 42).select(*cols)) == want
+
+
 def test_one_plan_for_any_number_of_thresholds(spark, folder):
     b, c = snap.vertices(tables.baseline(spark, folder)), snap.vertices(tables.current(spark, folder))
 
