@@ -32,6 +32,8 @@ OUTCOMES = ["no_match", "not_flagged", "confirmed", "unconfirmed"]
 PAIR_LIMIT = 50_000_000
 # Few bytes can make many pairs, so tasks are planned by the pairs they make.
 PAIRS_PER_TASK = 500_000
+# Up to this many candidate pairs, or hosts to link, are sent to every task (about 80 MB).
+FEW_PAIRS = 1_000_000
 
 
 def _bucket(value, width):
@@ -109,21 +111,27 @@ def match_index(pairs: DataFrame, largest: int | None = None, keys: list[str] |
 
 
 def pick_matches(visits: DataFrame, indexed: DataFrame, seed, step_col: str | None = "step",
-                 keys: list[str] | None = None) -> DataFrame:
+                 keys: list[str] | None = None, extra: list[str] | None = None, few: bool = False) -> DataFrame:
     """Add ``n_matches`` and ``match_id`` = pick('match', id, step) among the visit's matches.
 
     ``indexed`` is the output of :func:`match_index`; ``seed`` is a number or
     a column (one seed per visit row).  Visits without matches
-    get ``n_matches = 0`` and a NULL ``match_id``.
+    get ``n_matches = 0`` and a NULL ``match_id``.  The columns ``extra`` of the picked match are added too.
+    ``few`` says that there are at most ``FEW_PAIRS`` matches: then they are sent to the visits, so that a vertex
+    with a large share of all visits doesn't land in one task.
     """
     keys = keys or ["id"]
-    counts = indexed.select(*keys, "n_matches").distinct()
+
+    def sent(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if few else table
+
+    counts = sent(indexed.select(*keys, "n_matches").distinct())
     step = F.col(step_col) if step_col else F.lit(0)
     with_n = visits.join(counts, keys, "left").withColumn("n_matches", F.coalesce("n_matches", F.lit(0)).cast("bigint"))
     with_n = with_n.withColumn(
         "_idx", F.when(F.col("n_matches") > 0, draw(seed, MATCH, F.col("id"), step) % F.col("n_matches"))
     )
-    chosen = indexed.select(*keys, F.col("idx").alias("_idx"), "match_id")
+    chosen = sent(indexed.select(*keys, F.col("idx").alias("_idx"), "match_id", *(extra or [])))
     return with_n.join(chosen, [*keys, "_idx"], "left").drop("_idx")
 
 
@@ -208,7 +216,9 @@ def _sides_by_threshold(left: DataFrame, right: DataFrame, thresholds: list[floa
     probe = probe.withColumn("_own", _bucket(F.col("value"), width))
     probe = probe.withColumn("_b", F.explode(F.array(F.col("_own") - 1, F.col("_own"), F.col("_own") + 1))).drop("_own")
     usable = [F.lit(float(t)) for t in thresholds if t is not None and t < 1] or [F.lit(None).cast("double")]
-    build = right.where(finite).select(F.col("id").alias("match_id"), F.col("stored_value").alias("match_value"), F.explode(F.array(*usable)).alias("threshold"))
+    build = right.where(finite).select(
+        F.col("id").alias("match_id"), F.col("stored_value").alias("match_value"), F.coalesce("valuable_data", F.lit(False)).alias("match_flagged"),
+        F.explode(F.array(*usable)).alias("threshold"))
     return probe, build.withColumn("_b", _bucket(F.col("match_value"), width))
 
 
@@ -217,14 +227,24 @@ def link_visits_by_threshold(visits: DataFrame, current_vertices: DataFrame, bas
     """:func:`link_visits` for visits that each have a ``threshold``, one of the few in ``thresholds``.
 
     All are linked in one plan, whose size doesn't depend on how many there are.  Only if the buckets
-    hold too many candidate pairs for that is each threshold linked by rank ranges.
+    hold too many candidate pairs for that is each threshold linked by rank ranges.  The hosts are matched first, each once,
+    however often it was visited; a walk that circles for millions of steps only looks its few hosts up.
     """
     hosts = current_vertices.select("id", "stored_value", "valuable_data")
-    sides = _sides_by_threshold(visits.select("threshold", "id").distinct().join(hosts, "id"), baseline_vertices, thresholds)
     keys, bucket = ["threshold", "id"], ["threshold", "_b"]
+    visited = visits.select(*keys).distinct().checkpoint(eager=True)
+    few_hosts = visited.count() <= FEW_PAIRS // 10
+
+    def sent(table: DataFrame, few: bool) -> DataFrame:
+        return F.broadcast(table) if few else table
+
+    visited = sent(visited, few_hosts).join(hosts, "id").checkpoint(eager=True)
+    probe, build = _sides_by_threshold(visited, baseline_vertices, thresholds)
+    if few_hosts:
+        build = build.join(F.broadcast(probe.select(*bucket).distinct()), bucket, "left_semi")
     number = largest = None
     if method == "auto":
-        sizes = [side.groupBy(*bucket).agg(F.count("*").cast("double").alias(f"_n{i}")) for i, side in enumerate(sides)]
+        sizes = [side.groupBy(*bucket).agg(F.count("*").cast("double").alias(f"_n{i}")) for i, side in enumerate([probe, build])]
         found = sizes[0].join(sizes[1], bucket).agg(F.sum(F.col("_n0") * F.col("_n1")), F.max("_n1")).first()
         number, largest = int(found[0] or 0), 3 * int(found[1] or 0)  # a host looks into three buckets
     if method == "ranks" or (number or 0) > PAIR_LIMIT:
@@ -236,9 +256,11 @@ def link_visits_by_threshold(visits: DataFrame, current_vertices: DataFrame, bas
     def dealt(table: DataFrame, by: list[str]) -> DataFrame:
         return table.repartition(tasks, *by) if tasks > 1 else table
 
-    pairs = dealt(sides[0], bucket).join(dealt(sides[1], bucket), bucket).where(
+    pairs = dealt(probe, bucket).join(dealt(build, bucket), bucket).where(
         value_similarity(F.col("value"), F.col("match_value")) > F.col("threshold"))
-    pairs = dealt(pairs.select(*keys, "match_id", "match_value"), keys)
-    picked = pick_matches(visits, match_index(pairs, largest, keys), seed, keys=keys)
-    marked = mark_known_flagged(picked.join(hosts.drop("stored_value"), "id", "left"), baseline_vertices.where("valuable_data"))
-    return classify_links(marked)
+    pairs = dealt(pairs.select(*keys, "match_id", "match_value", "match_flagged"), keys)
+    few_pairs = number is not None and number <= FEW_PAIRS
+    indexed = match_index(pairs, largest, keys).checkpoint(eager=True)
+    picked = pick_matches(visits, indexed, seed, keys=keys, extra=["match_flagged"], few=few_pairs)
+    flags = sent(visited.select("id", "valuable_data").distinct(), few_hosts)
+    return classify_links(picked.join(flags, "id", "left"))

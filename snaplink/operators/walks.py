@@ -36,7 +36,7 @@ from snaplink.functions.draws import HOP, draw
 from snaplink.operators.sampling import FEW_WALKERS, vertex_state
 
 # Steps of a locked walker's closed-form rest expanded by one task.
-TAIL_CHUNK = 1_000_000
+TAIL_CHUNK = 100_000
 # A hop table up to this many rows is broadcast, so a whole block of hops runs in one stage.
 BROADCAST_HOP_ROWS = 2_000_000
 # Beyond it, the hop table is written partitioned by a hash bucket of ``(src, idx)``, about this many
@@ -49,11 +49,12 @@ MAX_HOP_BUCKETS = 65_536
 def bucketed_hop_table(spark: SparkSession, hops: DataFrame, rows: int, run_dir: str) -> tuple[DataFrame, int]:
     """Write the hop table partitioned by ``_hb = pmod(xxhash64(src, idx), n)`` and read it back.
 
-    A hub's edges lie in all buckets, so a walker on it needs no more than any other.
+    A hub's edges lie in all buckets, so a walker on it needs no more than any other.  ``_hk`` is a short hash of
+    ``(src, idx)``: it fits into one number with the bucket, and Spark looks up one number much faster than three.
     """
     n = max(1, min(MAX_HOP_BUCKETS, rows // ROWS_PER_HOP_BUCKET + 1))
     path = f"{run_dir}/hops-bucketed"
-    out = hops.withColumn("_hb", F.pmod(F.xxhash64("src", "idx"), F.lit(n)))
+    out = hops.withColumn("_hb", F.pmod(F.xxhash64("src", "idx"), F.lit(n)).cast("int")).withColumn("_hk", F.hash("src", "idx"))
     out.repartition("_hb").sortWithinPartitions("src", "idx").write.mode("errorifexists").partitionBy("_hb").parquet(path)
     return spark.read.parquet(path), n
 
@@ -139,9 +140,11 @@ def _hop(frontier: DataFrame, hops: DataFrame, walkers: int | None, buckets: int
     cols = [F.col("src").alias("_src"), F.col("idx").alias("_hidx"), "dst", "dst_degree", "dst_single"]
     cond = (F.col("v") == F.col("_src")) & (F.col("_nidx") == F.col("_hidx"))
     if buckets:
-        f = f.withColumn("_fb", F.pmod(F.xxhash64("v", "_nidx"), F.lit(buckets)))
-        h = hops.select(*cols, "_hb")
-        cond = cond & (F.col("_fb") == F.col("_hb"))
+        f = f.withColumn("_fb", F.pmod(F.xxhash64("v", "_nidx"), F.lit(buckets)).cast("int")).withColumn("_fk", F.hash("v", "_nidx"))
+        h = hops.select(*cols, "_hb", "_hk")
+        # plain equalities would become join keys; these only check what the two short keys have found
+        same = (F.col("v").bitwiseXOR(F.col("_src")) == 0) & (F.col("_nidx").bitwiseXOR(F.col("_hidx")) == 0)
+        cond = (F.col("_fb") == F.col("_hb")) & (F.col("_fk") == F.col("_hk")) & same
     else:
         h = hops.select(*cols)
     if walkers is None:
@@ -349,15 +352,16 @@ def random_walks(
     return rows.select("walker", "step", "id")
 
 
-def truncate_walks(visits: DataFrame, stop_col: str = "stop", keys: list[str] | None = None) -> DataFrame:
+def truncate_walks(visits: DataFrame, stop_col: str = "stop", keys: list[str] | None = None, few: bool = False) -> DataFrame:
     """Keep each walk up to and including its first row where ``stop_col`` holds.
 
     Walks are told apart by ``keys`` (default ``run, walker`` when there is a
-    ``run`` column, else ``walker``).
+    ``run`` column, else ``walker``).  ``few`` says that there are at most ``FEW_WALKERS`` walks: then
+    their ends are sent to the visits, and a long walk stays spread over tasks.
     """
     keys = keys or (["run", "walker"] if "run" in visits.columns else ["walker"])
     first = visits.where(F.col(stop_col)).groupBy(*keys).agg(F.min("step").alias("_first_stop"))
-    kept = visits.join(first, keys, "left")
+    kept = visits.join(F.broadcast(first) if few else first, keys, "left")
     return kept.where(F.col("_first_stop").isNull() | (F.col("step") <= F.col("_first_stop"))).drop("_first_stop")
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplink.operators.linkage import link_visits_by_threshold
-from snaplink.operators.sampling import hop_table, one_run, sample_starts_runs
+from snaplink.operators.sampling import few_walkers, hop_table, one_run, sample_starts_runs
 from snaplink.operators.snapshot import build_graph, edges, require_valid, vertices
 from snaplink.operators.walks import WalkSpec, merge_visits, run_walks, truncate_walks
 from snaplink.session import work_dir
@@ -96,7 +96,8 @@ def audit_runs(
     run_dir = run_dir or work_dir(spark, "walk-audit")
     runs = runs.select("run", "walkers", "seed", "max_steps", "threshold").persist()
     thresholds = [r[0] for r in runs.select("threshold").distinct().collect()]
-    starts = sample_starts_runs(graph.vertices, graph.hops, runs).select("run", "walker", "id", "seed", "max_steps")
+    few = few_walkers(runs)
+    starts = sample_starts_runs(graph.vertices, graph.hops, runs).select("run", "walker", "id", "seed", "max_steps").persist()
     params = F.broadcast(runs.select("run", "seed", "threshold"))
 
     def link(rows: DataFrame) -> DataFrame:
@@ -105,13 +106,14 @@ def audit_runs(
         return out.withColumn("stop", F.col("outcome") == "unconfirmed")
 
     walked = run_walks(spark, graph.hops, starts, run_dir, spec, stop=link, max_blocks=max_blocks)
+    starts.unpersist()
     if walked is None:
         return None
     # link every visit once into a table of its own; cutting and merging then read that table
     linked_path = f"{run_dir}/linked-{uuid.uuid4().hex[:10]}"
     link(walked).write.mode("errorifexists").parquet(linked_path)
     runs.unpersist()
-    return truncate_walks(spark.read.parquet(linked_path))
+    return truncate_walks(spark.read.parquet(linked_path), few=few)
 
 
 def audit_walks(

@@ -109,3 +109,11 @@ def test_pair_counts_agree(spark, folder):
     b = snap.vertices(tables.baseline(spark, folder))
     c = snap.vertices(tables.current(spark, folder))
     assert _rows(L.match_pair_count(c, b, 0.99, "ranks")) == _rows(L.match_pair_count(c, b, 0.99, "pairs"))
+
+
+def test_visits_of_one_host_are_linked_where_they_lie(spark):
+    hosts = spark.createDataFrame([(1, 5.0, False), (2, 7.0, True)], "id bigint, stored_value double, valuable_data boolean")
+    visits = spark.range(0, 4000, 1, 8).selectExpr("1.0D - 0.001D AS threshold", "id AS step", "1L AS id")
+    linked = link_visits_by_threshold(visits, hosts, hosts, [1.0 - 0.001], 42).selectExpr("outcome", "match_id", "spark_partition_id() AS task").collect()
+    assert len(linked) == 4000 and {(r["outcome"], r["match_id"]) for r in linked} == {("not_flagged", 1)}
+    assert len({r["task"] for r in linked}) == 8

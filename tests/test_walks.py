@@ -109,6 +109,7 @@ def test_bucketed_hops_are_pruned_at_run_time(spark, sf_dir):
     starts = walks.single_run_starts(sample_starts(g.vertices, g.hops, 100, 42).select("walker", "id"), 42, 10)
     plan = walks._hop(walks.initial_frontier(starts, g.hops), hops, 100, n)._jdf.queryExecution().executedPlan().toString()
     assert "dynamicpruning" in plan.lower()
+    assert "HashedRelationBroadcastMode(List((shiftleft" in plan  # both keys are looked up as one number
 
 
 def test_a_hub_lies_in_many_buckets(spark, sf_dir):
